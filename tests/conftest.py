@@ -72,7 +72,7 @@ def _close(a, b, rel, abs_tol):
 
 
 def _normal(v):
-    if v is None:
+    if v is None or v is pd.NA:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
