@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 import tempfile
@@ -81,6 +82,8 @@ def _normal(v):
         return None
     if hasattr(v, "item"):
         v = v.item()
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return dt.datetime(v.year, v.month, v.day)
     if isinstance(v, pd.Timestamp):
         v = v.tz_localize(None) if v.tzinfo is None else v.tz_convert("UTC").tz_localize(None)
         return v.to_pydatetime()
