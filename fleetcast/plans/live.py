@@ -27,7 +27,7 @@ from fleetcast.operators.blocks import BLOCK, DEFAULT_BLOCK_CYCLES, attach_engin
 from fleetcast.operators.health import DEFAULT_BASELINE_CYCLES, baseline_name, drop_blocks
 from fleetcast.operators.ridge import RidgeModel, prediction
 from fleetcast.operators.rolling import add_rolling_features
-from fleetcast.sources.feed import latest_blocked, read_feed
+from fleetcast.sources.feed import curated_readings
 from fleetcast.sources.modeltable import deployed_model_rows, to_model
 
 LIVE_COLUMNS = [
@@ -89,5 +89,5 @@ def live_scores(readings: DataFrame, model: RidgeModel, keys: Sequence[str] = EN
 def live_health_scores(spark: SparkSession, data_dir: str, model_id: int = 1001, split: str = "test") -> DataFrame:
     """Live health and predicted remaining life of every current reading of running engines."""
     model = to_model(deployed_model_rows(spark, data_dir, model_id))
-    readings = latest_blocked(read_feed(spark, data_dir, split=split))
+    readings = curated_readings(spark, data_dir, split=split)
     return live_scores(readings, model).select(*LIVE_COLUMNS)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetcast.functions.channels import CHANNELS, ENGINE, model_feature_names, rolling_feature_names
-from fleetcast.operators.blocks import BLOCK, DEFAULT_BLOCK_CYCLES
+from fleetcast.operators.blocks import DEFAULT_BLOCK_CYCLES
 from fleetcast.operators.health import add_life_metrics, drop_blocks
 from fleetcast.operators.ridge import RidgeModel, fit_ridge, prediction
 from fleetcast.operators.rolling import add_rolling_features
@@ -26,7 +26,7 @@ from fleetcast.operators.split import split_by_unit, tag_sides
 from fleetcast.plans.text import scan_subset
 from fleetcast.session import fresh_output_dir
 from fleetcast.sources.export import read_csv, write_csv
-from fleetcast.sources.feed import latest_blocked, read_feed
+from fleetcast.sources.feed import curated_readings, latest_blocked, read_feed
 from fleetcast.sources.modeltable import (
     MODEL_SCHEMA,
     deployed_model_rows,
@@ -52,7 +52,7 @@ PREDICTION_COLUMNS = ["subset", "split", "unit", "cycle", "pred_rul"]
 def rolling_features(spark: SparkSession, data_dir: str, window: int = 5,
                      block_cycles: int = DEFAULT_BLOCK_CYCLES) -> DataFrame:
     """Rolling mean and population std of every channel for every current reading."""
-    readings = latest_blocked(read_feed(spark, data_dir), block_cycles=block_cycles)
+    readings = curated_readings(spark, data_dir, block_cycles=block_cycles)
     out = add_rolling_features(readings, window, block_cycles=block_cycles)
     return drop_blocks(out).select(*KEY, *rolling_feature_names(window))
 
@@ -60,7 +60,7 @@ def rolling_features(spark: SparkSession, data_dir: str, window: int = 5,
 def fleet_training_frame(spark: SparkSession, data_dir: str, subset: str = "FD001", window: int = 5,
                          block_cycles: int = DEFAULT_BLOCK_CYCLES) -> DataFrame:
     """Training engines of ``subset``: current readings, ``rul`` and rolling features."""
-    readings = latest_blocked(read_feed(spark, data_dir, split="train", subset=subset), block_cycles=block_cycles)
+    readings = curated_readings(spark, data_dir, split="train", subset=subset, block_cycles=block_cycles)
     labelled = add_life_metrics(readings, drift=False, block_cycles=block_cycles).drop("health_rul")
     return add_rolling_features(labelled, window, block_cycles=block_cycles)
 
@@ -86,7 +86,7 @@ def feature_scaling(spark: SparkSession, data_dir: str, subset: str = "FD001", w
 
 
 def _train_latest(spark: SparkSession, data_dir: str, subset: str | None = None) -> DataFrame:
-    return drop_blocks(latest_blocked(read_feed(spark, data_dir, split="train", subset=subset)))
+    return drop_blocks(curated_readings(spark, data_dir, split="train", subset=subset))
 
 
 def zscore_fit_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,7 +163,7 @@ def score_readings(readings: DataFrame, model: RidgeModel, keys=ENGINE, order=("
 def fleet_predictions(spark: SparkSession, data_dir: str, model: RidgeModel, split: str = "test",
                       subset: str | None = None) -> DataFrame:
     """Predicted remaining life for every current reading of a split (lazy)."""
-    readings = latest_blocked(read_feed(spark, data_dir, split=split, subset=subset))
+    readings = curated_readings(spark, data_dir, split=split, subset=subset)
     return drop_blocks(score_readings(readings, model)).select(*PREDICTION_COLUMNS)
 
 
@@ -204,7 +204,7 @@ def predict_rul(spark: SparkSession, data_dir: str) -> DataFrame:
     by_window: dict[int, list[int]] = defaultdict(list)
     for model_id, model in models.items():
         by_window[model.rolling_window].append(model_id)
-    readings = latest_blocked(read_feed(spark, data_dir, split="train"))
+    readings = curated_readings(spark, data_dir, split="train")
     parts = []
     for window, ids in sorted(by_window.items()):
         feats = drop_blocks(add_rolling_features(readings, window))
@@ -317,7 +317,6 @@ def split_standardize(spark: SparkSession, data_dir: str, subset: str = "FD001",
 
 
 __all__ = [
-    "BLOCK",
     "batch_score",
     "feature_scaling",
     "fleet_batch_score",

@@ -23,13 +23,13 @@ from fleetcast.operators.health import (
     drop_blocks,
     early_life_baseline as baseline_op,
 )
-from fleetcast.sources.feed import latest_blocked, latest_readings as latest_op, read_feed
+from fleetcast.sources.feed import curated_readings, latest_readings as latest_op, read_feed
 
 KEY = ["subset", "split", "unit", "cycle"]
 
 
 def _train_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return latest_blocked(read_feed(spark, data_dir, split="train"))
+    return curated_readings(spark, data_dir, split="train")
 
 
 def latest_feed_readings(spark: SparkSession, data_dir: str) -> DataFrame:

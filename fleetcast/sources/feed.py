@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetcast.functions.channels import CHANNELS, ENGINE, nan_to_null
 from fleetcast.operators.blocks import BLOCK, DEFAULT_BLOCK_CYCLES, by_engine_block
+from fleetcast.session import checkpoint_root
 from fleetcast.sources.tables import read_table
 
 FEED_TABLE = "cycle_readings"
@@ -68,3 +69,19 @@ def latest_readings(feed: DataFrame, keys: Sequence[str] = ENGINE, order: str =
     cols = [c for c in LATEST_COLUMNS if c in out.columns]
     rest = [c for c in out.columns if c not in cols]
     return out.select(*cols, *rest)
+
+
+def curated_readings(spark: SparkSession, data_dir: str, split: str | None = None,
+                     subset: str | None = None, block_cycles: int = DEFAULT_BLOCK_CYCLES) -> DataFrame:
+    """The latest readings, materialised once in the shared checkpoint folder.
+
+    Jobs that pass over the readings several times (engine statistics, then
+    per-row scores) read this copy instead of repeating the deduplicating
+    shuffle in every branch.  The checkpoint keeps the ``(engine, block)``
+    partitioning, so per-block windows and joins on it need no new exchange,
+    and it survives the loss of an executor.
+    """
+    checkpoint_root(spark)
+    feed = read_feed(spark, data_dir, split=split, subset=subset)
+    return latest_blocked(feed, block_cycles=block_cycles).checkpoint()
+
