@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetcast.functions.channels import CHANNELS, ENGINE
 from fleetcast.operators.blocks import BLOCK, DEFAULT_BLOCK_CYCLES, attach_engine_stats, with_blocks
+from fleetcast.operators.scaling import column_moments, position_names
 
 CONSTANT_EPS = 1e-12
 
@@ -54,24 +55,11 @@ def constant_channels(readings: DataFrame, group: Sequence[str] = ("subset",),
                       channels: Sequence[str] = CHANNELS, eps: float = CONSTANT_EPS) -> DataFrame:
     """Channels whose non-missing values have population std at most ``eps`` (or none at all)."""
     group = list(group)
-    aggs = []
-    for i, c in enumerate(channels):
-        aggs += [F.avg(c).alias(f"_v{i}"), F.stddev_pop(c).alias(f"_s{i}"), F.count(c).alias(f"_n{i}")]
-    wide = readings.groupBy(*group).agg(*aggs)
-    items = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("channel"),
-                F.col(f"_v{i}").alias("value"),
-                F.col(f"_s{i}").alias("std"),
-                F.col(f"_n{i}").alias("present"),
-            )
-            for i, c in enumerate(channels)
-        ]
+    moments = column_moments(readings, [F.col(c) for c in channels], group)
+    constant = (F.col("n") == 0) | (F.col("std") <= F.lit(eps))
+    return moments.filter(constant).select(
+        *group, position_names(channels).alias("channel"), F.col("mean").alias("value"), F.col("n").alias("present")
     )
-    long = wide.select(*group, F.explode(items).alias("_c")).select(*group, "_c.*")
-    constant = (F.col("present") == 0) | (F.col("std") <= F.lit(eps))
-    return long.filter(constant).select(*group, "channel", "value", "present")
 
 
 def engine_life_summary(feed: DataFrame, keys: Sequence[str] = ENGINE, baseline_cycles: int = 5,

@@ -7,7 +7,8 @@ feature (population std at most ``eps``) gets coefficient 0.
 
 Distributed plan
 ----------------
-1. one aggregate pass for the feature means and stds (partial aggregation);
+1. one aggregate pass for the feature means and stds (partial aggregation,
+   long form: one row per feature);
 2. one pass in which every partition multiplies its own Arrow batches into a
    small ``(d+1) x (d+1)`` Gram matrix ``[Z y]^T [Z y]``; the partial matrices
    are summed by a ``groupBy`` over their entries;
@@ -27,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetcast.operators.blocks import balanced_sum
-from fleetcast.operators.scaling import EPS, fill_missing
+from fleetcast.operators.scaling import EPS, column_moments, fill_missing
 
 GRAM_SCHEMA = "i int, j int, v double"
 
@@ -97,20 +98,17 @@ def fit_ridge(df: DataFrame, features: Sequence[str], label: str = "rul", l2: fl
     if missing:
         raise ValueError(f"features missing from the training frame: {missing}")
     y = fill_missing(label)
-    aggs = []
-    for n, f in enumerate(features):
-        x = fill_missing(f)
-        aggs += [F.avg(x).alias(f"m{n}"), F.stddev_pop(x).alias(f"s{n}")]
-    aggs += [F.avg(y).alias("y_mean"), F.count(F.lit(1)).alias("rows")]
-    moments = df.agg(*aggs).first()
     d = len(features)
-    mean = np.array([moments[f"m{n}"] or 0.0 for n in range(d)], dtype=float)
-    raw_std = np.array([moments[f"s{n}"] or 0.0 for n in range(d)], dtype=float)
+    # d + 1 rows: one per feature and one for the label (position d).
+    moments = {r["position"]: r for r in column_moments(df, [*[fill_missing(f) for f in features], y]).collect()}
+    mean = np.array([moments[n]["mean"] if n in moments else 0.0 for n in range(d)], dtype=float)
+    raw_std = np.array([moments[n]["std"] if n in moments else 0.0 for n in range(d)], dtype=float)
     std = np.where(raw_std > eps, raw_std, 1.0)
-    y_mean = float(moments["y_mean"] or 0.0)
+    rows = moments[d]["n"] if d in moments else 0
+    y_mean = float(moments[d]["mean"]) if rows else 0.0
     coef = np.zeros(d)
     varying = [n for n in range(d) if raw_std[n] > eps]
-    if moments["rows"] and varying:
+    if rows and varying:
         z = [(fill_missing(features[n]) - F.lit(mean[n])) / F.lit(std[n]) for n in varying]
         g = gram_matrix(df, [*z, y - F.lit(y_mean)])
         k = len(varying)

@@ -23,19 +23,30 @@ def fill_missing(column: str | Column, value: float = 0.0) -> Column:
     return F.coalesce(F.nanvl(as_double, F.lit(None).cast("double")), F.lit(value))
 
 
-def _unpivot_stats(wide: DataFrame, group: Sequence[str], columns: Sequence[str], name: str) -> DataFrame:
-    items = F.array(
-        *[
-            F.struct(
-                F.lit(i).alias("position"),
-                F.lit(c).alias(name),
-                F.col(f"_mean_{i}").alias("mean"),
-                F.col(f"_std_{i}").alias("std"),
-            )
-            for i, c in enumerate(columns)
-        ]
+def column_moments(df: DataFrame, values: Sequence[Column], group: Sequence[str] = ()) -> DataFrame:
+    """Mean, population std and count of each value expression, per group, in long form.
+
+    Returns ``(*group, position, mean, std, n)`` with ``position`` the index of
+    the expression in ``values``; NULL values are skipped.  Each row is turned
+    into ``(position, value)`` pairs that one small aggregate groups by
+    position: two aggregates per column in one wide row would generate code
+    too large to compile into a single stage once there are dozens of
+    columns.  Partial aggregation still reduces every partition to one row per
+    group and position before anything is shuffled.  A group with no rows
+    yields no rows.
+    """
+    group = list(group)
+    pairs = F.posexplode(F.array(*[v.cast("double") for v in values])).alias("position", "_v")
+    return (
+        df.select(*group, pairs)
+        .groupBy(*group, "position")
+        .agg(F.avg("_v").alias("mean"), F.stddev_pop("_v").alias("std"), F.count("_v").alias("n"))
     )
-    return wide.select(*group, F.explode(items).alias("_s")).select(*group, "_s.*")
+
+
+def position_names(names: Sequence[str]) -> Column:
+    """The name at ``position`` (0-based) of ``names``."""
+    return F.element_at(F.array(*[F.lit(n) for n in names]), F.col("position") + F.lit(1))
 
 
 def zscore_fit(df: DataFrame, columns: Sequence[str], group: Sequence[str] = (),
@@ -46,12 +57,9 @@ def zscore_fit(df: DataFrame, columns: Sequence[str], group: Sequence[str] = (),
     a constant column has std 0 and an all-missing one NULL mean and std.
     """
     group = list(group)
-    aggs = []
-    for i, c in enumerate(columns):
-        v = F.nanvl(F.col(c).try_cast("double"), F.lit(None).cast("double"))
-        aggs += [F.avg(v).alias(f"_mean_{i}"), F.stddev_pop(v).alias(f"_std_{i}")]
-    wide = df.groupBy(*group).agg(*aggs) if group else df.agg(*aggs)
-    return _unpivot_stats(wide, group, columns, name)
+    values = [F.nanvl(F.col(c).try_cast("double"), F.lit(None).cast("double")) for c in columns]
+    moments = column_moments(df, values, group)
+    return moments.select(*group, "position", position_names(columns).alias(name), "mean", "std")
 
 
 def guarded(std: Column, eps: float = EPS) -> Column:
@@ -101,16 +109,20 @@ def feature_stats(df: DataFrame, features: Sequence[str], eps: float = EPS) -> D
     """Per model feature: mean and guarded population std of the zero-filled values.
 
     Filling happens first, so filled zeros shift both statistics.  A std of at
-    most ``eps`` becomes 1.0.  Returns ``(position, feature, x_mean, x_std)``.
+    most ``eps`` becomes 1.0.  Returns ``(position, feature, x_mean, x_std)``,
+    one row per feature even when ``df`` is empty.
     """
-    aggs = []
-    for i, f in enumerate(features):
-        x = fill_missing(f)
-        aggs += [F.avg(x).alias(f"_mean_{i}"), F.stddev_pop(x).alias(f"_std_{i}")]
-    long = _unpivot_stats(df.agg(*aggs), [], features, "feature")
-    return long.select(
-        F.col("position").cast("int").alias("position"),
-        "feature",
-        F.col("mean").alias("x_mean"),
-        F.when(F.col("std") > F.lit(eps), F.col("std")).otherwise(F.lit(1.0)).alias("x_std"),
+    features = list(features)
+    moments = column_moments(df, [fill_missing(f) for f in features])
+    # One row per feature on both sides: a model-width table.
+    positions = df.sparkSession.createDataFrame(list(enumerate(features)), "position int, feature string")
+    return (
+        positions.join(F.broadcast(moments), "position", "left")
+        .select(
+            F.col("position").cast("int").alias("position"),
+            "feature",
+            F.col("mean").alias("x_mean"),
+            F.when(F.col("std") > F.lit(eps), F.col("std")).otherwise(F.lit(1.0)).alias("x_std"),
+        )
+        .orderBy("position")
     )
