@@ -39,6 +39,31 @@ def with_blocks(df: DataFrame, order: str = "cycle", block_cycles: int = DEFAULT
     return df.withColumn(BLOCK, block_of(order, block_cycles))
 
 
+# Row number of a reading within its block (1-based, in cycle order) and the
+# number of readings after it in the block.
+POSITION = "_pos"
+REMAINING = "_rest"
+
+
+def with_block_positions(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ("cycle",)) -> DataFrame:
+    """Add each row's position within its ``(keys, block)`` and the rows after it.
+
+    On rows already hash-partitioned by ``(keys, block)`` and sorted by the
+    order (as the deduplicated readings are), this adds no exchange and no
+    sort.  The positions stay valid while whole engines are kept or dropped;
+    filtering single readings makes them stale.
+    """
+    ordered = Window.partitionBy(*keys, BLOCK).orderBy(*order)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return df.withColumn(POSITION, F.row_number().over(ordered)).withColumn(
+        REMAINING, F.count(F.lit(1)).over(whole) - F.col(POSITION)
+    )
+
+
+def drop_positions(df: DataFrame) -> DataFrame:
+    return df.drop(*[c for c in (POSITION, REMAINING) if c in df.columns])
+
+
 def by_engine_block(df: DataFrame, keys: Sequence[str], order: str = "cycle",
                     block_cycles: int = DEFAULT_BLOCK_CYCLES) -> DataFrame:
     """Hash-partition by ``(keys, block)`` so later per-block work needs no shuffle."""

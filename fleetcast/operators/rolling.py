@@ -8,24 +8,41 @@ fewer than two values.
 Skew-safe evaluation
 --------------------
 A plain ``Window.partitionBy(engine)`` would send a very long engine through
-one task.  Instead the window runs per ``(engine, block)`` (see
-:mod:`fleetcast.operators.blocks`); rows whose frame lies inside their block
-are final.  Only the first ``window - 1`` rows of a block may reach into
-earlier blocks.  Those rows and the last ``window - 1`` rows of every block
-(the only rows such a frame can reach) form a small boundary table, on which
-the window is evaluated again per engine; its answers replace the block-local
-ones.  The boundary table holds at most ``2 * (window - 1)`` rows per block.
+one task.  Instead rows are laid out by ``(engine, block)`` (see
+:mod:`fleetcast.operators.blocks`).  A row whose frame lies inside its block
+(its position in the block is at least ``window``) is evaluated in its
+block's lane.  Only the first ``window - 1`` rows of a block may reach into
+earlier blocks; those rows and the last ``window - 1`` rows of every block
+(the only rows such a frame can reach) are copied into one extra lane per
+engine, where the window sees them in engine order.  That lane holds at most
+``2 * (window - 1)`` rows per block.  Both lanes are evaluated by one window
+after one exchange; each row keeps the answer of the lane that sees its
+whole frame.
+
+Block positions are computed with one extra window pass unless the input
+already carries them (the curated readings do, at no cost).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from fleetcast.functions.channels import CHANNELS, ENGINE
-from fleetcast.operators.blocks import BLOCK, DEFAULT_BLOCK_CYCLES, with_blocks
+from fleetcast.operators.blocks import (
+    BLOCK,
+    DEFAULT_BLOCK_CYCLES,
+    POSITION,
+    REMAINING,
+    drop_positions,
+    with_block_positions,
+    with_blocks,
+)
+
+LANE = "_lane"
 
 
 def _features(channels: Sequence[str], window: int, frame: WindowSpec) -> list[Column]:
@@ -43,31 +60,25 @@ def add_rolling_features(df: DataFrame, window: int = 5, channels: Sequence[str]
 
     ``order`` must order each engine's rows totally (add tie-breakers such as
     ``source_file, line_no`` when cycles can repeat); blocks are cut on its
-    first column.
+    first column.  Block positions already on ``df`` must follow ``order``.
     """
     if window <= 1:
         raise ValueError(f"window must be > 1, got {window}")
     keys, order = list(keys), list(order)
     had_block = BLOCK in df.columns
     df = with_blocks(df, order[0], block_cycles)
-    base_cols = df.columns
-    ordered = Window.partitionBy(*keys, BLOCK).orderBy(*order)
-    frame = ordered.rowsBetween(-(window - 1), 0)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    local = df.select(
-        "*",
-        F.row_number().over(ordered).alias("_rn"),
-        F.count(F.lit(1)).over(whole).alias("_cnt"),
-        *_features(channels, window, frame),
-    )
-    settled = local.filter(F.col("_rn") >= F.lit(window)).drop("_rn", "_cnt")
-    edge = (F.col("_rn") < F.lit(window)) | (F.col("_cnt") - F.col("_rn") < F.lit(window - 1))
-    boundary = local.filter(edge).select(*base_cols, "_rn")
-    engine_frame = Window.partitionBy(*keys).orderBy(*order).rowsBetween(-(window - 1), 0)
-    fixed = (
-        boundary.select(*base_cols, "_rn", *_features(channels, window, engine_frame))
-        .filter(F.col("_rn") < F.lit(window))
-        .drop("_rn")
+    if POSITION not in df.columns or REMAINING not in df.columns:
+        df = with_block_positions(df, keys, order)
+    head = F.col(POSITION) < F.lit(window)
+    edge = head | (F.col(REMAINING) < F.lit(window - 1))
+    # The block's own lane for every row; a NULL lane (one per engine) for edge rows.
+    lanes = F.when(edge, F.array(F.col(BLOCK), F.lit(None).cast("long"))).otherwise(F.array(F.col(BLOCK)))
+    laned = df.withColumn(LANE, F.explode(lanes))
+    frame = Window.partitionBy(*keys, LANE).orderBy(*order).rowsBetween(-(window - 1), 0)
+    out = (
+        laned.select("*", *_features(channels, window, frame))
+        .filter(F.col(LANE).isNull() == head)
+        .drop(LANE)
     )
-    out = settled.unionByName(fixed)
+    out = drop_positions(out)
     return out if had_block else out.drop(BLOCK)

@@ -52,7 +52,7 @@ PREDICTION_COLUMNS = ["subset", "split", "unit", "cycle", "pred_rul"]
 def rolling_features(spark: SparkSession, data_dir: str, window: int = 5,
                      block_cycles: int = DEFAULT_BLOCK_CYCLES) -> DataFrame:
     """Rolling mean and population std of every channel for every current reading."""
-    readings = curated_readings(spark, data_dir, block_cycles=block_cycles)
+    readings = curated_readings(spark, data_dir, block_cycles=block_cycles, positions=True)
     out = add_rolling_features(readings, window, block_cycles=block_cycles)
     return drop_blocks(out).select(*KEY, *rolling_feature_names(window))
 
@@ -60,7 +60,8 @@ def rolling_features(spark: SparkSession, data_dir: str, window: int = 5,
 def fleet_training_frame(spark: SparkSession, data_dir: str, subset: str = "FD001", window: int = 5,
                          block_cycles: int = DEFAULT_BLOCK_CYCLES) -> DataFrame:
     """Training engines of ``subset``: current readings, ``rul`` and rolling features."""
-    readings = curated_readings(spark, data_dir, split="train", subset=subset, block_cycles=block_cycles)
+    readings = curated_readings(spark, data_dir, split="train", subset=subset, block_cycles=block_cycles,
+                                positions=True)
     labelled = add_life_metrics(readings, drift=False, block_cycles=block_cycles).drop("health_rul")
     return add_rolling_features(labelled, window, block_cycles=block_cycles)
 
@@ -163,7 +164,7 @@ def score_readings(readings: DataFrame, model: RidgeModel, keys=ENGINE, order=("
 def fleet_predictions(spark: SparkSession, data_dir: str, model: RidgeModel, split: str = "test",
                       subset: str | None = None) -> DataFrame:
     """Predicted remaining life for every current reading of a split (lazy)."""
-    readings = curated_readings(spark, data_dir, split=split, subset=subset)
+    readings = curated_readings(spark, data_dir, split=split, subset=subset, positions=True)
     return drop_blocks(score_readings(readings, model)).select(*PREDICTION_COLUMNS)
 
 
@@ -204,7 +205,7 @@ def predict_rul(spark: SparkSession, data_dir: str) -> DataFrame:
     by_window: dict[int, list[int]] = defaultdict(list)
     for model_id, model in models.items():
         by_window[model.rolling_window].append(model_id)
-    readings = curated_readings(spark, data_dir, split="train")
+    readings = curated_readings(spark, data_dir, split="train", positions=True)
     parts = []
     for window, ids in sorted(by_window.items()):
         feats = drop_blocks(add_rolling_features(readings, window))

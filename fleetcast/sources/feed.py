@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetcast.functions.channels import CHANNELS, ENGINE, nan_to_null
-from fleetcast.operators.blocks import BLOCK, DEFAULT_BLOCK_CYCLES, by_engine_block
+from fleetcast.operators.blocks import BLOCK, DEFAULT_BLOCK_CYCLES, by_engine_block, with_block_positions
 from fleetcast.session import checkpoint_root
 from fleetcast.sources.tables import read_table
 
@@ -42,21 +42,26 @@ def normalize_feed(df: DataFrame) -> DataFrame:
 
 
 def latest_blocked(feed: DataFrame, keys: Sequence[str] = ENGINE, order: str = "cycle",
-                   arrival: str = ARRIVAL, block_cycles: int = DEFAULT_BLOCK_CYCLES) -> DataFrame:
+                   arrival: str = ARRIVAL, block_cycles: int = DEFAULT_BLOCK_CYCLES,
+                   positions: bool = False) -> DataFrame:
     """Latest arrival per engine and cycle, partitioned by ``(engine, block)``.
 
     One shuffle places each ``(engine, block)`` in one partition; the choice of
     the latest row then needs no further exchange, and neither do later
-    per-block windows or joins.  The result keeps the block column.
+    per-block windows or joins.  The result keeps the block column.  With
+    ``positions`` it also carries each row's position within its block
+    (see :func:`fleetcast.operators.blocks.with_block_positions`), which the
+    rows' partitioning and sort order give for free.
     """
     keys = list(keys)
     laid_out = by_engine_block(feed, keys, order, block_cycles)
     newest_first = Window.partitionBy(*keys, BLOCK, order).orderBy(F.col(arrival).desc())
-    return (
+    latest = (
         laid_out.withColumn("_pick", F.row_number().over(newest_first))
         .filter(F.col("_pick") == 1)
         .drop("_pick")
     )
+    return with_block_positions(latest, keys, [order]) if positions else latest
 
 
 def latest_readings(feed: DataFrame, keys: Sequence[str] = ENGINE, order: str = "cycle",
@@ -72,16 +77,17 @@ def latest_readings(feed: DataFrame, keys: Sequence[str] = ENGINE, order: str =
 
 
 def curated_readings(spark: SparkSession, data_dir: str, split: str | None = None,
-                     subset: str | None = None, block_cycles: int = DEFAULT_BLOCK_CYCLES) -> DataFrame:
+                     subset: str | None = None, block_cycles: int = DEFAULT_BLOCK_CYCLES,
+                     positions: bool = False) -> DataFrame:
     """The latest readings, materialised once in the shared checkpoint folder.
 
     Jobs that pass over the readings several times (engine statistics, then
     per-row scores) read this copy instead of repeating the deduplicating
-    shuffle in every branch.  The checkpoint keeps the ``(engine, block)``
-    partitioning, so per-block windows and joins on it need no new exchange,
-    and it survives the loss of an executor.
+    shuffle in every branch.  The copy survives the loss of an executor.
+    ``positions`` adds block positions for rolling windows (see
+    :func:`latest_blocked`).
     """
     checkpoint_root(spark)
     feed = read_feed(spark, data_dir, split=split, subset=subset)
-    return latest_blocked(feed, block_cycles=block_cycles).checkpoint()
+    return latest_blocked(feed, block_cycles=block_cycles, positions=positions).checkpoint()
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from fleetcast.functions.channels import CHANNELS, model_feature_names
 from fleetcast.operators.ridge import RidgeModel, fit_ridge, prediction
 from fleetcast.operators.rolling import add_rolling_features
 from fleetcast.plans import exports, modeling, reference_sql
+from fleetcast.sources.feed import latest_blocked
 from fleetcast.sources.modeltable import to_model
 from tests.conftest import assert_same_rows, duck_query
 
@@ -67,6 +70,44 @@ def test_rolling_matches_per_engine_window_with_tiny_blocks(spark):
         assert r["s01_roll_std_4"] == pytest.approx(std, rel=1e-9, abs=1e-12)
 
 
+def test_rolling_with_positions_from_deduplicated_readings(spark):
+    """Block positions taken from the deduplication give the per-engine window.
+
+    The feed has replays and a correction, gaps, a NULL reading and an engine
+    shorter than the window; blocks of 2 cycles put almost every row on an edge.
+    """
+    base = dt.datetime(2026, 1, 1)
+    rows = []
+    for unit, cycles in ((1, [1, 2, 3, 4, 6, 7, 8, 11, 12, 13, 14]), (2, [5, 9]), (3, [2])):
+        for c in cycles:
+            v = None if (unit, c) == (1, 7) else float((c * 5 + unit) % 11)
+            rows.append(("FD002", "train", unit, c, v, base + dt.timedelta(minutes=c)))
+    rows.append(("FD002", "train", 1, 3, float((3 * 5 + 1) % 11), base + dt.timedelta(days=1)))
+    rows.append(("FD002", "train", 1, 8, 42.0, base + dt.timedelta(days=2)))
+    rows.append(("FD002", "train", 1, 8, 42.0, base + dt.timedelta(days=2)))
+    feed = spark.createDataFrame(
+        rows, "subset string, split string, unit long, cycle long, s01 double, ingested_at timestamp"
+    )
+    curated = latest_blocked(feed, block_cycles=2, positions=True)
+    got = add_rolling_features(curated, 3, channels=["s01"], block_cycles=2).orderBy("unit", "cycle").collect()
+    assert "_pos" not in got[0].asDict() and "_rest" not in got[0].asDict()
+    current: dict[tuple[int, int], float | None] = {}
+    for r in sorted(rows, key=lambda r: r[5]):
+        current[(r[2], r[3])] = r[4]
+    expected = []
+    for unit in sorted({u for u, _ in current}):
+        vals = [current[(u, c)] for u, c in sorted(current) if u == unit]
+        for i in range(len(vals)):
+            frame = [v for v in vals[max(0, i - 2): i + 1] if v is not None]
+            expected.append((np.mean(frame) if frame else None, float(np.std(frame)) if frame else 0.0))
+    assert len(got) == len(expected)
+    for r, (mean, std) in zip(got, expected):
+        assert (r["s01_roll_mean_3"] is None) == (mean is None)
+        if mean is not None:
+            assert r["s01_roll_mean_3"] == pytest.approx(mean, rel=1e-12)
+        assert r["s01_roll_std_3"] == pytest.approx(std, rel=1e-9, abs=1e-12)
+
+
 def test_rolling_rejects_window_one(spark):
     df = spark.createDataFrame([("a", "train", 1, 1, 1.0)], "subset string, split string, unit long, cycle long, s01 double")
     with pytest.raises(ValueError):
