@@ -65,10 +65,14 @@ def drop_positions(df: DataFrame) -> DataFrame:
 
 
 def by_engine_block(df: DataFrame, keys: Sequence[str], order: str = "cycle",
-                    block_cycles: int = DEFAULT_BLOCK_CYCLES) -> DataFrame:
-    """Hash-partition by ``(keys, block)`` so later per-block work needs no shuffle."""
+                    block_cycles: int = DEFAULT_BLOCK_CYCLES, partitions: int | None = None) -> DataFrame:
+    """Hash-partition by ``(keys, block)`` so later per-block work needs no shuffle.
+
+    With ``partitions`` the count is fixed (adaptive execution does not merge
+    them), so the partitions line up one to one with buckets of that count.
+    """
     df = with_blocks(df, order, block_cycles)
-    return df.repartition(*keys, BLOCK)
+    return df.repartition(partitions, *keys, BLOCK) if partitions else df.repartition(*keys, BLOCK)
 
 
 def attach_engine_stats(df: DataFrame, stats: DataFrame, keys: Sequence[str],

@@ -13,8 +13,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetcast.session import checkpoint_root
+
 EPS = 1e-12
 
+# Largest statistics table (rows, one per group) that is broadcast to every task.
+MAX_BROADCAST_GROUPS = 20_000
+
 
 def fill_missing(column: str | Column, value: float = 0.0) -> Column:
     """Numeric value of ``column`` with unparseable, NaN and NULL replaced by ``value``."""
@@ -86,9 +91,12 @@ def zscore_apply(df: DataFrame, stats: DataFrame, columns: Sequence[str], group:
             F.max(F.when(hit, F.lit(1))).alias(f"_h{i}"),
         ]
     if group:
-        # One row per group value (per subset here), so broadcasting it is cheap.
-        wide = stats.groupBy(*group).agg(*pick)
-        joined = df.join(F.broadcast(wide), group, "left")
+        # One row per group value: materialised once, counted, and broadcast
+        # only when that count is small; otherwise an ordinary shuffle join.
+        checkpoint_root(stats.sparkSession)
+        wide = stats.groupBy(*group).agg(*pick).checkpoint()
+        small = wide.count() <= MAX_BROADCAST_GROUPS
+        joined = df.join(F.broadcast(wide) if small else wide, group, "left")
     else:
         row = stats.agg(*pick).first()
         joined = df.withColumns({k: F.lit(row[k]) for k in row.asDict()})

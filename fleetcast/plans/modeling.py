@@ -195,30 +195,60 @@ def batch_score(spark: SparkSession, data_dir: str, model_id: int = 1001, subset
     return read_csv(spark, target, out.schema)
 
 
-def predict_rul(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every deployed model applied to every current training reading.
+def _all_model_predictions(readings: DataFrame, models: dict[int, RidgeModel], carry: list[str]) -> DataFrame:
+    """``model_id, *KEY, *carry, pred_rul`` for every model and reading.
 
     Rolling features are computed once per distinct window; each model's
     prediction is a column, and the columns are stacked into rows.
     """
-    models = deployed_models(spark, data_dir)
     by_window: dict[int, list[int]] = defaultdict(list)
     for model_id, model in models.items():
         by_window[model.rolling_window].append(model_id)
-    readings = curated_readings(spark, data_dir, split="train", positions=True)
     parts = []
     for window, ids in sorted(by_window.items()):
         feats = drop_blocks(add_rolling_features(readings, window))
         stacked = F.explode(
             F.array(*[F.struct(F.lit(i).cast("long").alias("model_id"), prediction(models[i], feats).alias("pred_rul")) for i in ids])
         )
-        parts.append(feats.select(*KEY, stacked.alias("_p")).select("_p.model_id", *KEY, "_p.pred_rul"))
+        parts.append(feats.select(*KEY, *carry, stacked.alias("_p")).select("_p.model_id", *KEY, *carry, "_p.pred_rul"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
+def predict_rul(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every deployed model applied to every current training reading."""
+    models = deployed_models(spark, data_dir)
+    readings = curated_readings(spark, data_dir, split="train", positions=True)
+    return _all_model_predictions(readings, models, [])
+
+
+def model_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per deployed model and subset: how far its predictions are from the true remaining life.
+
+    Training engines ran to failure, so every training reading has a known
+    remaining life.  For each model and subset the report gives the readings
+    and engines scored, the mean error (bias, predicted minus true), its
+    population spread, RMSE and MAE; a model whose error on a subset grows
+    is due for retraining there.  Labels and predictions come from one pass
+    over the curated readings, and the statistics are partial aggregates.
+    """
+    models = deployed_models(spark, data_dir)
+    readings = curated_readings(spark, data_dir, split="train", positions=True)
+    labelled = add_life_metrics(readings, drift=False).drop("health_rul")
+    preds = _all_model_predictions(labelled, models, ["rul"])
+    err = F.col("pred_rul") - F.col("rul")
+    return preds.groupBy("model_id", "subset").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.countDistinct("unit").alias("engines"),
+        F.avg(err).alias("mean_error"),
+        F.stddev_pop(err).alias("error_std"),
+        F.sqrt(F.avg(err * err)).alias("rmse"),
+        F.avg(F.abs(err)).alias("mae"),
+    )
+
+
 def train_and_score(spark: SparkSession, data_dir: str, subset: str = "FD001", l2: float = 10.0,
                     window: int = 5, out_dir: str | None = None) -> DataFrame:
     """Train on a subset's training engines, then score its test engines.
@@ -275,14 +305,12 @@ def unit_split(spark: SparkSession, data_dir: str, subset: str = "FD001", val_fr
     return tag_sides(readings, held, ["subset", "unit"]).select("subset", "unit", "cycle", "side")
 
 
-def holdout_evaluation(spark: SparkSession, data_dir: str, subset: str = "FD001", val_fraction: float = 0.2,
-                       seed: int = 0, l2: float = 10.0, window: int = 5,
-                       out_dir: str | None = None) -> DataFrame:
-    """Fit on the training-side engines and predict the held-out engines.
+def _holdout_run(spark: SparkSession, data_dir: str, subset: str, val_fraction: float, seed: int,
+                 l2: float, window: int, out_dir: str | None) -> tuple[DataFrame, DataFrame]:
+    """Fit on the training-side engines, predict the held-out ones; store both results.
 
     Rolling features never cross engines, so one training frame serves both
-    sides.  RMSE and MAE over the validation rows are logged and stored as a
-    ``metrics`` table below ``out_dir``; the predictions are returned.
+    sides.  Returns the stored ``predictions`` and ``metrics`` tables.
     """
     frame = fleet_training_frame(spark, data_dir, subset, window)
     held = pick_holdout(frame, ["subset", "unit"], val_fraction, seed)
@@ -294,14 +322,66 @@ def holdout_evaluation(spark: SparkSession, data_dir: str, subset: str = "FD001"
     stored = spark.read.parquet(f"{target}/predictions")
     err = F.col("pred_rul") - F.col("rul")
     metrics = stored.agg(
-        F.sqrt(F.avg(err * err)).alias("rmse"), F.avg(F.abs(err)).alias("mae"), F.count(F.lit(1)).alias("rows")
+        F.lit(subset).alias("subset"),
+        F.count(F.lit(1)).alias("rows"),
+        F.countDistinct("unit").alias("engines"),
+        F.sqrt(F.avg(err * err)).alias("rmse"),
+        F.avg(F.abs(err)).alias("mae"),
     )
     metrics.write.mode("overwrite").parquet(f"{target}/metrics")
-    m = spark.read.parquet(f"{target}/metrics").first()
+    return stored, spark.read.parquet(f"{target}/metrics")
+
+
+def holdout_evaluation(spark: SparkSession, data_dir: str, subset: str = "FD001", val_fraction: float = 0.2,
+                       seed: int = 0, l2: float = 10.0, window: int = 5,
+                       out_dir: str | None = None) -> DataFrame:
+    """Fit on the training-side engines and predict the held-out engines.
+
+    RMSE and MAE over the validation rows are logged and stored as a
+    ``metrics`` table below ``out_dir``; the predictions are returned.
+    """
+    stored, metrics = _holdout_run(spark, data_dir, subset, val_fraction, seed, l2, window, out_dir)
+    m = metrics.first()
     log.info("holdout evaluation of %s: rmse=%s mae=%s over %s rows", subset, m["rmse"], m["mae"], m["rows"])
     return stored
 
 
+def holdout_metrics(spark: SparkSession, data_dir: str, subset: str = "FD001", val_fraction: float = 0.2,
+                    seed: int = 0, l2: float = 10.0, window: int = 5, out_dir: str | None = None) -> DataFrame:
+    """Validation error of the ridge model on held-out engines, to judge it before deploying.
+
+    One row: ``subset, rows, engines, rmse, mae`` over every held-out reading
+    (errors are predicted minus true remaining life).
+    """
+    return _holdout_run(spark, data_dir, subset, val_fraction, seed, l2, window, out_dir)[1]
+
+
+def engine_rul_forecast(spark: SparkSession, data_dir: str, model_id: int = 1001, split: str = "test",
+                        due_within: int = 30) -> DataFrame:
+    """Per running engine: the deployed model's remaining-life prediction at its latest cycle.
+
+    This is what a maintenance planner reads: one row per engine of the
+    split with the cycle the forecast was made at, the predicted remaining
+    life and whether it falls within ``due_within`` cycles.  The latest row
+    is chosen by a partial aggregate (``max_by``), so a long-lived engine is
+    combined map-side and never gathered into one task.
+    """
+    model = to_model(deployed_model_rows(spark, data_dir, model_id))
+    preds = fleet_predictions(spark, data_dir, model, split)
+    latest = preds.groupBy("subset", "split", "unit").agg(
+        F.max("cycle").alias("cycle"), F.max_by("pred_rul", "cycle").alias("pred_rul")
+    )
+    return latest.select(
+        F.lit(model_id).cast("long").alias("model_id"),
+        "subset",
+        "split",
+        "unit",
+        "cycle",
+        "pred_rul",
+        (F.col("pred_rul") <= F.lit(due_within)).alias("due"),
+    )
+
+
 def split_standardize(spark: SparkSession, data_dir: str, subset: str = "FD001", val_fraction: float = 0.2,
                       seed: int = 0, out_dir: str | None = None) -> DataFrame:
     """Z-score held-out engines with statistics fitted on the training side only.
@@ -319,14 +399,17 @@ def split_standardize(spark: SparkSession, data_dir: str, subset: str = "FD001",
 
 __all__ = [
     "batch_score",
+    "engine_rul_forecast",
     "feature_scaling",
     "fleet_batch_score",
     "fleet_predictions",
     "fleet_train_model",
     "fleet_training_frame",
     "holdout_evaluation",
+    "holdout_metrics",
     "holdout_units",
     "load_model",
+    "model_drift_report",
     "model_round_trip",
     "predict_rul",
     "ridge_fit",

@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetcast.functions.channels import CHANNELS, ENGINE, nan_to_null
 from fleetcast.operators.blocks import BLOCK, DEFAULT_BLOCK_CYCLES, by_engine_block, with_block_positions
-from fleetcast.session import checkpoint_root
-from fleetcast.sources.tables import read_table
+from fleetcast.sources.tables import bucketed_table, read_table
 
 FEED_TABLE = "cycle_readings"
 ARRIVAL = "ingested_at"
@@ -43,7 +42,7 @@ def normalize_feed(df: DataFrame) -> DataFrame:
 
 def latest_blocked(feed: DataFrame, keys: Sequence[str] = ENGINE, order: str = "cycle",
                    arrival: str = ARRIVAL, block_cycles: int = DEFAULT_BLOCK_CYCLES,
-                   positions: bool = False) -> DataFrame:
+                   positions: bool = False, partitions: int | None = None) -> DataFrame:
     """Latest arrival per engine and cycle, partitioned by ``(engine, block)``.
 
     One shuffle places each ``(engine, block)`` in one partition; the choice of
@@ -54,7 +53,7 @@ def latest_blocked(feed: DataFrame, keys: Sequence[str] = ENGINE, order: str = "
     rows' partitioning and sort order give for free.
     """
     keys = list(keys)
-    laid_out = by_engine_block(feed, keys, order, block_cycles)
+    laid_out = by_engine_block(feed, keys, order, block_cycles, partitions)
     newest_first = Window.partitionBy(*keys, BLOCK, order).orderBy(F.col(arrival).desc())
     latest = (
         laid_out.withColumn("_pick", F.row_number().over(newest_first))
@@ -79,15 +78,19 @@ def latest_readings(feed: DataFrame, keys: Sequence[str] = ENGINE, order: str =
 def curated_readings(spark: SparkSession, data_dir: str, split: str | None = None,
                      subset: str | None = None, block_cycles: int = DEFAULT_BLOCK_CYCLES,
                      positions: bool = False) -> DataFrame:
-    """The latest readings, materialised once in the shared checkpoint folder.
+    """The latest readings, written once as a table bucketed by ``(engine, block)``.
 
     Jobs that pass over the readings several times (engine statistics, then
-    per-row scores) read this copy instead of repeating the deduplicating
-    shuffle in every branch.  The copy survives the loss of an executor.
-    ``positions`` adds block positions for rolling windows (see
-    :func:`latest_blocked`).
+    per-row scores) read this table instead of repeating the deduplicating
+    shuffle in every branch.  The table lives in the shared checkpoint folder,
+    so it survives the loss of an executor.  Because it is bucketed on the
+    layout the deduplication already produced (one bucket per shuffle
+    partition, one file per bucket), per-engine aggregates, per-block windows
+    and joins on ``(engine, block)`` read it without another exchange, and
+    each reader scans only the columns it needs.  ``positions`` adds block
+    positions for rolling windows (see :func:`latest_blocked`).
     """
-    checkpoint_root(spark)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     feed = read_feed(spark, data_dir, split=split, subset=subset)
-    return latest_blocked(feed, block_cycles=block_cycles, positions=positions).checkpoint()
-
+    latest = latest_blocked(feed, block_cycles=block_cycles, positions=positions, partitions=buckets)
+    return bucketed_table(spark, latest, [*ENGINE, BLOCK], buckets, "curated_readings")

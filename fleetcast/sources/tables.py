@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetcast.session import checkpoint_root
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -12,3 +17,19 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table; column pruning and filters reach the Parquet scan."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def bucketed_table(spark: SparkSession, df: DataFrame, columns: Sequence[str], buckets: int,
+                   name: str) -> DataFrame:
+    """Write ``df`` as a new table bucketed on ``columns`` and read it back.
+
+    The files go to a fresh folder below the shared checkpoint folder and the
+    table is registered, under a fresh name, in the session catalogue, which
+    is what lets readers see the bucketing.  ``df`` should already be
+    hash-partitioned on ``columns`` into ``buckets`` partitions, so every
+    task writes a single bucket file.
+    """
+    table = f"fleetcast_{name}_{uuid.uuid4().hex[:12]}"
+    path = f"{checkpoint_root(spark)}/fleetcast/{table}"
+    df.write.bucketBy(buckets, *columns).option("path", path).mode("error").saveAsTable(table)
+    return spark.table(table)

@@ -26,6 +26,8 @@ CASES = [
     ("feature_scaling", modeling.feature_scaling, ["position"]),
     ("fleet_batch_score", modeling.fleet_batch_score, KEY),
     ("predict_rul", modeling.predict_rul, ["model_id", *KEY]),
+    ("engine_rul_forecast", modeling.engine_rul_forecast, ["subset", "split", "unit"]),
+    ("model_drift_report", modeling.model_drift_report, ["model_id", "subset"]),
     ("load_model", modeling.load_model, ["position"]),
     ("model_round_trip", modeling.model_round_trip, ["position"]),
     ("batch_score", modeling.batch_score, ["source_file", "line_no"]),
@@ -192,6 +194,31 @@ def test_holdout_evaluation_and_standardize(spark, sf_small):
     assert scaled.columns == ["subset", "unit", "cycle", *CHANNELS]
 
 
+def test_holdout_metrics_match_predictions(spark, sf_small):
+    preds = modeling.holdout_evaluation(spark, sf_small).toPandas()
+    got = modeling.holdout_metrics(spark, sf_small).collect()
+    assert len(got) == 1
+    m = got[0]
+    err = preds["pred_rul"] - preds["rul"]
+    assert m["subset"] == "FD001"
+    assert m["rows"] == len(preds)
+    assert m["engines"] == preds["unit"].nunique()
+    assert m["rmse"] == pytest.approx(float(np.sqrt((err * err).mean())), rel=1e-6)
+    assert m["mae"] == pytest.approx(float(err.abs().mean()), rel=1e-6)
+
+
+@pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
+def test_engine_forecast_is_latest_prediction(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    scored = modeling.fleet_batch_score(spark, data_dir, model_id=1001, split="test").toPandas()
+    last = scored.sort_values("cycle").groupby(["subset", "split", "unit"], as_index=False).tail(1)
+    got = modeling.engine_rul_forecast(spark, data_dir, model_id=1001).toPandas()
+    assert list(got.columns) == ["model_id", "subset", "split", "unit", "cycle", "pred_rul", "due"]
+    assert (got["model_id"] == 1001).all()
+    expected = last.assign(model_id=1001, due=last["pred_rul"] <= 30)[list(got.columns)]
+    assert_same_rows(got, expected.reset_index(drop=True), ["subset", "split", "unit"], rel=1e-9, abs_tol=1e-9)
+
+
 def test_model_validation(spark, sf_tiny):
     with pytest.raises(ValueError):
         modeling.load_model(spark, sf_tiny, model_id=42)
