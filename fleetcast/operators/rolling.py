@@ -21,6 +21,11 @@ whole frame.
 
 Block positions are computed with one extra window pass unless the input
 already carries them (the curated readings do, at no cost).
+
+When the input is laid out by ``(engine, block)`` already (the bucketed
+curated readings, or a plan that keeps their partitioning), the block lanes
+are evaluated where the rows lie, with no exchange, and only the edge rows
+move to their engine's lane.
 """
 
 from __future__ import annotations
@@ -54,12 +59,16 @@ def _features(channels: Sequence[str], window: int, frame: WindowSpec) -> list[C
 
 def add_rolling_features(df: DataFrame, window: int = 5, channels: Sequence[str] = CHANNELS,
                          keys: Sequence[str] = ENGINE, order: Sequence[str] = ("cycle",),
-                         block_cycles: int = DEFAULT_BLOCK_CYCLES) -> DataFrame:
+                         block_cycles: int = DEFAULT_BLOCK_CYCLES, laid_out: bool = False) -> DataFrame:
     """Append ``{c}_roll_mean_{w}`` and ``{c}_roll_std_{w}`` for every channel.
 
     ``order`` must order each engine's rows totally (add tie-breakers such as
     ``source_file, line_no`` when cycles can repeat); blocks are cut on its
     first column.  Block positions already on ``df`` must follow ``order``.
+    ``laid_out`` says that ``df`` carries block positions and is read from a
+    table partitioned by ``(keys, block)``; ``df`` is then read twice (block
+    lanes in place, edge rows to their engine), so it should be cheap to
+    read, as a stored table is.
     """
     if window <= 1:
         raise ValueError(f"window must be > 1, got {window}")
@@ -70,6 +79,13 @@ def add_rolling_features(df: DataFrame, window: int = 5, channels: Sequence[str]
         df = with_block_positions(df, keys, order)
     head = F.col(POSITION) < F.lit(window)
     edge = head | (F.col(REMAINING) < F.lit(window - 1))
+    if laid_out:
+        block_frame = Window.partitionBy(*keys, BLOCK).orderBy(*order).rowsBetween(-(window - 1), 0)
+        inner = df.select("*", *_features(channels, window, block_frame)).filter(~head)
+        engine_frame = Window.partitionBy(*keys).orderBy(*order).rowsBetween(-(window - 1), 0)
+        fixed = df.filter(edge).select("*", *_features(channels, window, engine_frame)).filter(head)
+        out = drop_positions(inner.unionByName(fixed))
+        return out if had_block else out.drop(BLOCK)
     # The block's own lane for every row; a NULL lane (one per engine) for edge rows.
     lanes = F.when(edge, F.array(F.col(BLOCK), F.lit(None).cast("long"))).otherwise(F.array(F.col(BLOCK)))
     laned = df.withColumn(LANE, F.explode(lanes))

@@ -53,7 +53,7 @@ def rolling_features(spark: SparkSession, data_dir: str, window: int = 5,
                      block_cycles: int = DEFAULT_BLOCK_CYCLES) -> DataFrame:
     """Rolling mean and population std of every channel for every current reading."""
     readings = curated_readings(spark, data_dir, block_cycles=block_cycles, positions=True)
-    out = add_rolling_features(readings, window, block_cycles=block_cycles)
+    out = add_rolling_features(readings, window, block_cycles=block_cycles, laid_out=True)
     return drop_blocks(out).select(*KEY, *rolling_feature_names(window))
 
 
@@ -63,7 +63,7 @@ def fleet_training_frame(spark: SparkSession, data_dir: str, subset: str = "FD00
     readings = curated_readings(spark, data_dir, split="train", subset=subset, block_cycles=block_cycles,
                                 positions=True)
     labelled = add_life_metrics(readings, drift=False, block_cycles=block_cycles).drop("health_rul")
-    return add_rolling_features(labelled, window, block_cycles=block_cycles)
+    return add_rolling_features(labelled, window, block_cycles=block_cycles, laid_out=True)
 
 
 def text_training_frame(spark: SparkSession, data_dir: str, subset: str = "FD001",
@@ -155,9 +155,10 @@ def train_model(spark: SparkSession, data_dir: str, subset: str = "FD001", l2: f
 # ----------------------------------------------------------------------------- scoring
 
 
-def score_readings(readings: DataFrame, model: RidgeModel, keys=ENGINE, order=("cycle",)) -> DataFrame:
-    """Add ``pred_rul`` using the model's own rolling window."""
-    feats = add_rolling_features(readings, model.rolling_window, keys=keys, order=order)
+def score_readings(readings: DataFrame, model: RidgeModel, keys=ENGINE, order=("cycle",),
+                   laid_out: bool = False) -> DataFrame:
+    """Add ``pred_rul`` using the model's own rolling window (``laid_out`` as for rolling features)."""
+    feats = add_rolling_features(readings, model.rolling_window, keys=keys, order=order, laid_out=laid_out)
     return feats.withColumn("pred_rul", prediction(model, feats))
 
 
@@ -165,7 +166,7 @@ def fleet_predictions(spark: SparkSession, data_dir: str, model: RidgeModel, spl
                       subset: str | None = None) -> DataFrame:
     """Predicted remaining life for every current reading of a split (lazy)."""
     readings = curated_readings(spark, data_dir, split=split, subset=subset, positions=True)
-    return drop_blocks(score_readings(readings, model)).select(*PREDICTION_COLUMNS)
+    return drop_blocks(score_readings(readings, model, laid_out=True)).select(*PREDICTION_COLUMNS)
 
 
 def fleet_batch_score(spark: SparkSession, data_dir: str, model_id: int = 1001, split: str = "test",
@@ -196,7 +197,7 @@ def batch_score(spark: SparkSession, data_dir: str, model_id: int = 1001, subset
 
 
 def _all_model_predictions(readings: DataFrame, models: dict[int, RidgeModel], carry: list[str]) -> DataFrame:
-    """``model_id, *KEY, *carry, pred_rul`` for every model and reading.
+    """``model_id, *KEY, *carry, pred_rul`` for every model and curated reading.
 
     Rolling features are computed once per distinct window; each model's
     prediction is a column, and the columns are stacked into rows.
@@ -206,7 +207,7 @@ def _all_model_predictions(readings: DataFrame, models: dict[int, RidgeModel], c
         by_window[model.rolling_window].append(model_id)
     parts = []
     for window, ids in sorted(by_window.items()):
-        feats = drop_blocks(add_rolling_features(readings, window))
+        feats = drop_blocks(add_rolling_features(readings, window, laid_out=True))
         stacked = F.explode(
             F.array(*[F.struct(F.lit(i).cast("long").alias("model_id"), prediction(models[i], feats).alias("pred_rul")) for i in ids])
         )

@@ -14,6 +14,7 @@ from fleetcast.operators.rolling import add_rolling_features
 from fleetcast.plans import exports, modeling, reference_sql
 from fleetcast.sources.feed import latest_blocked
 from fleetcast.sources.modeltable import to_model
+from fleetcast.sources.tables import bucketed_table
 from tests.conftest import assert_same_rows, duck_query
 
 KEY = ["subset", "split", "unit", "cycle"]
@@ -72,9 +73,13 @@ def test_rolling_matches_per_engine_window_with_tiny_blocks(spark):
         assert r["s01_roll_std_4"] == pytest.approx(std, rel=1e-9, abs=1e-12)
 
 
-def test_rolling_with_positions_from_deduplicated_readings(spark):
+@pytest.mark.parametrize("stored", [False, True])
+def test_rolling_with_positions_from_deduplicated_readings(spark, stored):
     """Block positions taken from the deduplication give the per-engine window.
 
+    ``stored`` reads the readings back from a bucketed table and evaluates
+    the block lanes in place.
+
     The feed has replays and a correction, gaps, a NULL reading and an engine
     shorter than the window; blocks of 2 cycles put almost every row on an edge.
     """
@@ -90,8 +95,14 @@ def test_rolling_with_positions_from_deduplicated_readings(spark):
     feed = spark.createDataFrame(
         rows, "subset string, split string, unit long, cycle long, s01 double, ingested_at timestamp"
     )
-    curated = latest_blocked(feed, block_cycles=2, positions=True)
-    got = add_rolling_features(curated, 3, channels=["s01"], block_cycles=2).orderBy("unit", "cycle").collect()
+    curated = latest_blocked(feed, block_cycles=2, positions=True, partitions=4 if stored else None)
+    if stored:
+        curated = bucketed_table(spark, curated, ["subset", "split", "unit", "_blk"], 4, "rolling_test")
+    got = (
+        add_rolling_features(curated, 3, channels=["s01"], block_cycles=2, laid_out=stored)
+        .orderBy("unit", "cycle")
+        .collect()
+    )
     assert "_pos" not in got[0].asDict() and "_rest" not in got[0].asDict()
     current: dict[tuple[int, int], float | None] = {}
     for r in sorted(rows, key=lambda r: r[5]):
