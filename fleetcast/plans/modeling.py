@@ -63,7 +63,7 @@ def fleet_training_frame(spark: SparkSession, data_dir: str, subset: str = "FD00
     readings = curated_readings(spark, data_dir, split="train", subset=subset, block_cycles=block_cycles,
                                 positions=True)
     labelled = add_life_metrics(readings, drift=False, block_cycles=block_cycles).drop("health_rul")
-    return add_rolling_features(labelled, window, block_cycles=block_cycles, laid_out=True)
+    return add_rolling_features(labelled, window, block_cycles=block_cycles)
 
 
 def text_training_frame(spark: SparkSession, data_dir: str, subset: str = "FD001",
@@ -196,9 +196,13 @@ def batch_score(spark: SparkSession, data_dir: str, model_id: int = 1001, subset
     return read_csv(spark, target, out.schema)
 
 
-def _all_model_predictions(readings: DataFrame, models: dict[int, RidgeModel], carry: list[str]) -> DataFrame:
+def _all_model_predictions(readings: DataFrame, models: dict[int, RidgeModel], carry: list[str],
+                           laid_out: bool) -> DataFrame:
     """``model_id, *KEY, *carry, pred_rul`` for every model and curated reading.
 
+    ``laid_out`` as for rolling features: true only when ``readings`` is the
+    stored table itself, since the in-place plan reads its input twice.
+
     Rolling features are computed once per distinct window; each model's
     prediction is a column, and the columns are stacked into rows.
     """
@@ -207,7 +211,7 @@ def _all_model_predictions(readings: DataFrame, models: dict[int, RidgeModel], c
         by_window[model.rolling_window].append(model_id)
     parts = []
     for window, ids in sorted(by_window.items()):
-        feats = drop_blocks(add_rolling_features(readings, window, laid_out=True))
+        feats = drop_blocks(add_rolling_features(readings, window, laid_out=laid_out))
         stacked = F.explode(
             F.array(*[F.struct(F.lit(i).cast("long").alias("model_id"), prediction(models[i], feats).alias("pred_rul")) for i in ids])
         )
@@ -222,7 +226,7 @@ def predict_rul(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every deployed model applied to every current training reading."""
     models = deployed_models(spark, data_dir)
     readings = curated_readings(spark, data_dir, split="train", positions=True)
-    return _all_model_predictions(readings, models, [])
+    return _all_model_predictions(readings, models, [], laid_out=True)
 
 
 def model_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,7 +242,7 @@ def model_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     models = deployed_models(spark, data_dir)
     readings = curated_readings(spark, data_dir, split="train", positions=True)
     labelled = add_life_metrics(readings, drift=False).drop("health_rul")
-    preds = _all_model_predictions(labelled, models, ["rul"])
+    preds = _all_model_predictions(labelled, models, ["rul"], laid_out=False)
     err = F.col("pred_rul") - F.col("rul")
     return preds.groupBy("model_id", "subset").agg(
         F.count(F.lit(1)).alias("readings"),
