@@ -31,8 +31,8 @@ BANDS, BAND_VALUES = 24, 5  #: at similarity 0.8, 1 pair in 13,000 shares no ban
 COMPARED = 64  #: MinHash values that are compared, a byte of each
 STEP = 16  #: values compared at a time
 TOLERANCE = 1e-5
-CANOPY_REACH, CANOPY_CORE = 0.4, 0.75  #: least similarity to belong to a leader, and to need no canopy of one's own
-BLOCK = 256  #: expected texts in a block of a canopy
+CANOPY_REACH, CANOPY_CORE = 0.2, 0.45  #: least similarity to belong to a leader, and to need no canopy of one's own
+BLOCK = 1024  #: expected texts in a block of a canopy
 
 _FACTORS = np.random.default_rng(5).integers(0, 1 << 32, (2, BANDS * BAND_VALUES), np.uint64).astype(np.uint32)
 _FACTORS[0] |= 1
@@ -182,8 +182,9 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5) ->
     members = canopies.union(canopies.select("leader", "leader").distinct())
     blocks = F.ceil((F.col("n") + 1) / BLOCK).cast("int")
     sizes = canopies.groupBy("leader").agg(F.count(F.lit(1)).alias("n")).select("leader", blocks.alias("blocks"))
-    homes = members.groupBy("id").agg(F.sort_array(F.collect_set("leader")).alias("homes"))
-    texts = docs.select(F.col("doc_id").alias("id"), "text").join(homes, "id").join(sets.select("id", "copies"), "id")
+    homes = members.groupBy("id").agg(F.sort_array(F.collect_set("leader")).alias("homes")).join(sets.select("id", "copies"), "id")
+    # The members grow with the corpus: a merge join moves the texts once, at every size.
+    texts = docs.select(F.col("doc_id").alias("id"), "text").join(homes.hint("merge"), "id")
     own = F.pmod(F.xxhash64("id"), "blocks").cast("int")
     pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda x: F.struct(F.least(x, "block").alias("low"), F.greatest(x, "block").alias("high")))
     placed = (
