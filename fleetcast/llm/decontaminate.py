@@ -66,9 +66,12 @@ def word_weights(docs: DataFrame, vocabulary: Vocabulary) -> tuple[np.ndarray, f
         for batch in batches:
             words, at = hash_words(batch.column("text").to_pylist())
             half, first = _passages(words, at)
-            found = vocabulary.find(table, words)
-            pairs = np.unique(half[found >= 0] * len(seen) + found[found >= 0])
-            seen += np.bincount(pairs % len(seen), minlength=len(seen))
+            grid = np.full((int(first[-1]), HALF), -1, np.int32)  # a row for each half passage
+            grid[half, np.arange(len(words)) - np.searchsorted(half, half)] = vocabulary.find(table, words)
+            grid.sort(axis=1)
+            fresh = grid >= 0
+            fresh[:, 1:] &= grid[:, 1:] != grid[:, :-1]
+            seen += np.bincount(grid[fresh], minlength=len(seen))
             total += int(first[-1])
         seen[-1] = total
         kept = np.flatnonzero(seen)
@@ -111,6 +114,16 @@ def latent_space(items: DataFrame, vocabulary: Vocabulary, weights: np.ndarray,
     return left[:, size > 1e-6][:, :rank].astype(np.float32)
 
 
+def _projected(passages: np.ndarray, last: np.ndarray, word: np.ndarray, ends: np.ndarray, space: np.ndarray) -> np.ndarray:
+    """Latent vectors of passages: the sums of their known words, over one half or two."""
+    halves = np.union1d(passages, passages[~last[passages]] + 1)
+    at = ends[halves][:, None] + np.arange(HALF)
+    words = np.where(at < ends[halves + 1][:, None], word[np.minimum(at, len(word) - 1)], -1)
+    sums = space[words].sum(1)  # unknown words find the zeros at the end
+    own = np.searchsorted(halves, passages)
+    return sums[own] + np.where(last[passages, None], 0, sums[np.minimum(own + 1, len(halves) - 1)])
+
+
 def common_subsequence(item: np.ndarray, text: np.ndarray) -> int:
     """Length of the longest common subsequence, a row of the table at a time as bits of an integer."""
     places = defaultdict(int)
@@ -150,11 +163,13 @@ def _search(docs: DataFrame, rows: DataFrame, least: tuple[float, float, float],
         return docs.sparkSession.createDataFrame([], ddl)
     vocabulary = Vocabulary([words for _, words in listed])
     weights, unseen = word_weights(docs, vocabulary)
-    space = latent_space(rows, vocabulary, weights) * weights[:, None]
+    space = (latent_space(rows, vocabulary, weights) * weights[:, None]).astype(np.float32)
     known = [np.searchsorted(vocabulary.words, words) for _, words in listed]
+    space = np.vstack([space, np.zeros_like(space[:1])])
     targets = np.array([space[k].sum(0) for k in known])
-    targets /= np.maximum(np.linalg.norm(targets, axis=1), 1e-9)[:, None]
-    answers = [np.unique(k)[np.argsort(-weights[np.unique(k)], kind="stable")][: max(1, len(np.unique(k)) // 3)] for k in known]
+    targets = (targets / np.maximum(np.linalg.norm(targets, axis=1), 1e-9)[:, None]).astype(np.float32)
+    rarest = lambda k: sorted(set(k.tolist()), key=lambda w: (-weights[w], w))
+    answers = [frozenset(rarest(k)[: max(1, len(set(k.tolist())) // 3)]) for k in known]
     model = docs.sparkSession.sparkContext.broadcast((vocabulary, weights, space, targets, known, answers))
     ids, schema = [item_id for item_id, _ in listed], arrow_schema(ddl)
 
@@ -172,22 +187,20 @@ def _search(docs: DataFrame, rows: DataFrame, least: tuple[float, float, float],
             last = np.zeros(count + 1, bool)  # halves that no other half of the same text follows
             last[first[1:] - 1] = True
             pair = lambda x: x[:-1] + np.where(last[:-1], 0, x[1:])
-            # The share of known words bounds the cosine, so most passages need no projection.
-            near = np.flatnonzero(pair(inside) >= least_cosine**2 * np.maximum(pair(whole), 1e-9))
-            best = {}
-            ends = np.searchsorted(half, np.arange(count + 2))
-            for k in near.tolist():
-                a, b = ends[k], ends[k + 1 if last[k] else k + 2]
-                own = word[a:b][word[a:b] >= 0]
-                cosines = targets @ space[own].sum(0) / np.sqrt(squares[a:b].sum())
-                text = int(np.searchsorted(first, k, side="right")) - 1
-                for i in np.flatnonzero(cosines >= least_cosine).tolist():
-                    n = len(known[i])
-                    part = word[max(at[text], a - n) : min(at[text + 1], b + n)]
-                    order = common_subsequence(known[i], part) / n
-                    answer = float(np.isin(answers[i], part).mean())
-                    if order >= least_order and answer >= least_answer:
-                        best[text, i] = max(best.get((text, i), (0, 0, 0)), (min(1.0, float(cosines[i])), order, answer))
+            whole = np.sqrt(np.maximum(pair(whole), 1e-9))
+            # The share of known words bounds the cosine, so many passages need no projection.
+            near = np.flatnonzero(pair(inside) >= (least_cosine * whole) ** 2)
+            best, ends = {}, np.searchsorted(half, np.arange(count + 2))
+            for part in np.array_split(near, len(near) // 2048 + 1):
+                vectors = _projected(part, last, word, ends, space)
+                for k, i in np.argwhere(vectors @ targets.T >= least_cosine * whole[part, None]).tolist():
+                    text, n = int(np.searchsorted(first, part[k], side="right")) - 1, len(known[i])
+                    around = word[max(at[text], ends[part[k]] - n) : min(at[text + 1], ends[part[k]] + 2 * HALF + n)]
+                    answer = len(answers[i].intersection(around.tolist())) / len(answers[i])
+                    order = common_subsequence(known[i], around) / n if answer >= least_answer else 0
+                    if order >= least_order:
+                        cosine = min(1.0, float(vectors[k] @ targets[i]) / whole[part[k]])
+                        best[text, i] = max(best.get((text, i), (0, 0, 0)), (cosine, order, answer))
             doc_ids = batch.column("doc_id").to_pylist()
             rows = [(doc_ids[t], ids[i], *scores) for (t, i), scores in best.items()]
             yield pa.RecordBatch.from_pylist([dict(zip(schema.names, r, strict=True)) for r in rows], schema=schema)
