@@ -15,7 +15,9 @@ _TYPES = {
     "double": pa.float64(),
     "string": pa.string(),
     "binary": pa.binary(),
+    "boolean": pa.bool_(),
     "array<long>": pa.list_(pa.int64()),
+    "array<double>": pa.list_(pa.float64()),
 }
 
 

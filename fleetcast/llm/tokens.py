@@ -8,6 +8,7 @@ ascending ``doc_id`` order over parts and, within a part, over segments.
 
 from __future__ import annotations
 
+import os
 import re
 import zlib
 from collections.abc import Iterator
@@ -22,7 +23,9 @@ from fleetcast.llm.batches import arrow_schema
 from fleetcast.llm.eliasfano import EliasFano
 
 SEGMENT_IDS = 1 << 20  #: a segment is closed once it holds this many ids
-CACHE_WORDS = 400_000
+CACHE_WORDS = 800_000
+
+SEPARATOR = "\x01"
 
 #: ``start`` counts the ids of the part before the segment.
 SEGMENTS = "part int, segment int, start long, id_bytes int, doc_ids array<long>, ids binary, ends binary"
@@ -40,12 +43,28 @@ class WordEncoder:
     """
 
     def __init__(self, tokenizer_file: str):
+        # Executors already run a task per core; threads for a few new words cost more than they save.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.separator = self._ids(SEPARATOR)
         self.known: dict[str, bytes] = {}
 
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype)
+
+    def _codes(self, words: list[str]) -> list[bytes]:
+        """The ids of each word: all are encoded as one text, with a control character between them."""
+        ids = self._ids(f" {SEPARATOR} ".join(words))
+        cuts = np.flatnonzero(ids == self.separator[0])
+        if len(self.separator) > 1 or len(cuts) != len(words) - 1:  # a word has that character
+            return [self._ids(w).tobytes() for w in words]
+        raw, size = ids.tobytes(), self.dtype.itemsize
+        starts, ends = [0, *((cuts + 1) * size).tolist()], [*(cuts * size).tolist(), len(raw)]
+        return [raw[a:b] for a, b in zip(starts, ends, strict=True)]
+
     def encode(self, text: str | None) -> bytes:
         """The ids of a text, as bytes of :attr:`dtype`."""
         text = text or ""
@@ -55,8 +74,7 @@ class WordEncoder:
             if len(self.known) + len(new) > CACHE_WORDS:
                 self.known.clear()
                 new = list(set(words))
-            for word, code in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                self.known[word] = np.array(code.ids, self.dtype).tobytes()
+            self.known.update(zip(new, self._codes(new), strict=True))
         return b"".join(map(self.known.__getitem__, words))
 
 
