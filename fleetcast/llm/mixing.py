@@ -105,13 +105,12 @@ def mixed_documents(docs: DataFrame, seed: int = 17) -> DataFrame:
     Needs ``doc_id`` without repeats and nulls.
     """
     counts = mix_sources(docs, seed).where("taken > 0").select("doc_id", "size", "taken")
-    passes = F.explode(F.sequence(F.lit(0), F.ceil(F.col("taken") / F.col("size")) - 1))
-    part = F.col("taken") - F.col("size") * F.col("_pass")
+    size, taken = F.col("_mix.size"), F.col("_mix.taken")
+    part = taken - size * F.col("_pass")
     words = F.regexp_extract_all("text", F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0))
-    cut = F.when(part < F.col("size"), F.array_join(F.slice(words, F.lit(1), part.cast("int")), "")).otherwise(F.col("text"))
+    cut = F.when(part < size, F.array_join(F.slice(words, F.lit(1), part.cast("int")), "")).otherwise(F.col("text"))
     mixed = docs.join(counts.select("doc_id", F.struct("size", "taken").alias("_mix")), "doc_id")
-    mixed = mixed.select("*", "_mix.size", "_mix.taken") if not {"size", "taken"} & set(docs.columns) else mixed
-    mixed = mixed.withColumn("_pass", passes).withColumn("text", cut)
+    mixed = mixed.withColumn("_pass", F.explode(F.sequence(F.lit(0), F.ceil(taken / size) - 1))).withColumn("text", cut)
     if "n_chars" in docs.columns:
         mixed = mixed.withColumn("n_chars", F.length("text").cast("long"))
     return mixed.select(docs.columns)

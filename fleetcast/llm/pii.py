@@ -85,6 +85,8 @@ _ADDRESS = re.compile(
     re.IGNORECASE,
 )
 _DOT_OR_AT = re.compile(f"(?P<dot>{_DOT})|{_AT}", re.IGNORECASE)
+#: Endings that make "name at host dot ending" an address rather than prose.
+_ENDINGS = ("com", "org", "net", "edu", "gov", "info", "biz", "io", "co", "uk", "de", "fr", "es", "it", "eu", "us")
 _HINT = re.compile(r"[\[({<] ?(?:dot|at|[.@]) ?[\])}>]| dot ", re.IGNORECASE)
 
 
@@ -123,6 +125,13 @@ def _digits(m: re.Match) -> list[tuple[int, int, str]]:
     return out
 
 
+def _address(a: re.Match) -> list[tuple[int, int, str]]:
+    """Edits that write a disguised address plainly; none for prose that only reads like one."""
+    if " at " in a[0].lower() and not a[0].lower().endswith(_ENDINGS):
+        return []
+    return [(a.start() + m.start(), a.start() + m.end(), "." if m["dot"] else "@") for m in _DOT_OR_AT.finditer(a[0])]
+
+
 def disguised_spans(text: str) -> list[Span]:
     """Spans of identifiers that only show in the normalised view of ``text``."""
     folded = not text.isascii() and bool(_FOLDED.search(text) or _INVISIBLE.search(text))
@@ -131,13 +140,7 @@ def disguised_spans(text: str) -> list[Span]:
     view = View(text.translate(_FOLD) if folded else text)
     view.rewrite([(*m.span(), "") for m in _INVISIBLE.finditer(view.text)])
     view.rewrite([edit for m in _SPELLED.finditer(view.text) for edit in _digits(m)])
-    view.rewrite(
-        [
-            (a.start() + m.start(), a.start() + m.end(), "." if m["dot"] else "@")
-            for a in _ADDRESS.finditer(view.text)
-            for m in _DOT_OR_AT.finditer(a[0])
-        ]
-    )
+    view.rewrite([edit for a in _ADDRESS.finditer(view.text) for edit in _address(a)])
     return [(k, int(view.starts[s]), int(view.ends[e - 1])) for k, s, e in plain_spans(view.text)]
 
 
