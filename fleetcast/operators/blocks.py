@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetcast.session import checkpoint_root
+
 # Readings per block at most.  Large enough that ordinary engines (a few
 # hundred cycles) fit in one block, small enough that a block is a few MB.
 DEFAULT_BLOCK_CYCLES = 65_536
@@ -92,14 +94,16 @@ def attach_engine_stats(df: DataFrame, stats: DataFrame, keys: Sequence[str],
 def global_row_number(df: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number rows 1..n in a total ``order`` without funnelling them into one task.
 
-    Rows are range-partitioned on the order (Spark samples the bounds), numbered
-    within their partition, and shifted by the row count of all earlier
-    partitions.  The offsets table has one row per partition, so it is bounded
+    Rows are range-partitioned on the order (Spark samples the bounds) and
+    stored with their partition number, so that counting and numbering see the
+    same partitions.  They are numbered within their partition and shifted by
+    the row count of all earlier partitions.  The offsets table has one row per partition, so it is bounded
     by the partition count and is safe to broadcast.  ``order`` must be total
     (end with unique keys) for the numbering to be deterministic.
     """
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    ranged = df.repartitionByRange(*order_cols).withColumn("_part", F.spark_partition_id())
+    checkpoint_root(df.sparkSession)
+    ranged = df.repartitionByRange(*order_cols).withColumn("_part", F.spark_partition_id()).checkpoint()
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",

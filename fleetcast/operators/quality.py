@@ -126,11 +126,10 @@ def feed_duplicate_report(feed: DataFrame, group: Sequence[str] = ("subset", "sp
                           engine: Sequence[str] = ("unit",)) -> DataFrame:
     """Per group: feed rows, distinct rows, replays, engine-cycles and corrected engine-cycles.
 
-    Rows are identical when every column matches; NULLs match NULLs and NaNs
-    match NaNs (Spark's grouping normalises both).
+    Rows of one engine and cycle that arrived at the same time are replays.
     """
     group, engine = list(group), list(engine)
-    versions = feed.groupBy(*feed.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    versions = feed.groupBy(*group, *engine, "cycle", "ingested_at").agg(F.count(F.lit(1)).alias("_copies"))
     per_cycle = versions.groupBy(*group, *engine, "cycle").agg(
         F.count(F.lit(1)).alias("_versions"), F.sum("_copies").alias("_rows")
     )

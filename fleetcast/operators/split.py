@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetcast.operators.blocks import global_row_number
+from fleetcast.operators.blocks import BLOCK, attach_engine_stats, global_row_number, with_blocks
 
 TRAIN_SIDE = "train"
 VALIDATION_SIDE = "validation"
@@ -41,14 +41,18 @@ def holdout_units(rows: DataFrame, keys: Sequence[str], val_fraction: float = 0.
 
 def split_by_unit(rows: DataFrame, holdout: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """``(train, validation)``: rows of held-out engines go to validation, all others to train."""
-    keys = list(keys)
-    return rows.join(holdout, keys, "left_anti"), rows.join(holdout, keys, "left_semi")
+    tagged = tag_sides(rows, holdout, keys)
+    return tuple(tagged.where(F.col("side") == side).drop("side") for side in (TRAIN_SIDE, VALIDATION_SIDE))
 
 
 def tag_sides(rows: DataFrame, holdout: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``side`` = 'validation' or 'train' to every row."""
+    """Add ``side`` = 'validation' or 'train' to every row.
+
+    The join runs on ``(engine, block)``, so no task gets a whole long-lived engine.
+    """
     keys = list(keys)
     marked = holdout.select(*keys, F.lit(True).alias("_held"))
-    joined = rows.join(marked, keys, "left")
+    joined = attach_engine_stats(with_blocks(rows), marked, keys)
+    joined = joined if BLOCK in rows.columns else joined.drop(BLOCK)
     side = F.when(F.col("_held"), F.lit(VALIDATION_SIDE)).otherwise(F.lit(TRAIN_SIDE))
     return joined.withColumn("side", side).drop("_held")

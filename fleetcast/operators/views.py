@@ -150,22 +150,24 @@ def degradation_velocity(extract: DataFrame, keys: Sequence[str] = EXTRACT_ENGIN
     )
 
 
-def maintenance_workload(extract: DataFrame, at_cycle: int = 150,
-                         keys: Sequence[str] = EXTRACT_ENGINE) -> DataFrame:
-    """Engines per countdown bucket at one cycle; the NULL bucket is its own row."""
+def maintenance_workload(extract: DataFrame, at_cycle: int = 150) -> DataFrame:
+    """Engines per countdown bucket at one cycle; the NULL bucket is its own row.
+
+    An extract has one row per engine and cycle, so rows count engines.
+    """
     return (
         extract.filter(F.col("cycle") == F.lit(at_cycle))
         .groupBy("maintenance_bucket")
-        .agg(F.count_distinct(*keys).alias("engines"))
+        .agg(F.count(F.lit(1)).alias("engines"))
         .select("maintenance_bucket", bucket_ordinal("maintenance_bucket").alias("bucket_ordinal"), "engines")
     )
 
 
-def bucket_occupancy_by_cycle(extract: DataFrame, keys: Sequence[str] = EXTRACT_ENGINE) -> DataFrame:
+def bucket_occupancy_by_cycle(extract: DataFrame) -> DataFrame:
     """Engines per countdown bucket at every cycle number."""
     return (
         extract.groupBy("cycle", "maintenance_bucket")
-        .agg(F.count_distinct(*keys).alias("engines"))
+        .agg(F.count(F.lit(1)).alias("engines"))
         .select(
             "cycle",
             "maintenance_bucket",

@@ -7,11 +7,8 @@ has no known last cycle.  Live scores use only what is known at each reading:
   look back only);
 * life-fraction health is ``pred / (pred + cycles flown so far)``;
 * sensor health compares the reading's drift from the early-life baseline
-  with the largest drift seen up to and including this cycle, not with the
-  engine's lifetime maximum.
-
-The running maximum is computed per ``(engine, block)`` and combined with the
-maximum of all earlier blocks, so a long engine never lands in one task.
+  with the drift at which finished engines of the subset were worn out, so a
+  new engine starts near 1.
 """
 
 from __future__ import annotations
@@ -24,7 +21,7 @@ from pyspark.sql import functions as F
 from fleetcast.functions.channels import CHANNELS, ENGINE
 from fleetcast.functions.maintenance import clip_unit_interval
 from fleetcast.operators.blocks import BLOCK, DEFAULT_BLOCK_CYCLES, attach_engine_stats, balanced_sum, with_blocks
-from fleetcast.operators.health import DEFAULT_BASELINE_CYCLES, baseline_name, drop_blocks
+from fleetcast.operators.health import DEFAULT_BASELINE_CYCLES, add_life_metrics, baseline_name, drop_blocks
 from fleetcast.operators.ridge import RidgeModel, prediction
 from fleetcast.operators.rolling import add_rolling_features
 from fleetcast.sources.feed import curated_readings
@@ -36,24 +33,19 @@ LIVE_COLUMNS = [
 ]
 
 
-def running_max(df: DataFrame, value: str, keys: Sequence[str] = ENGINE, order: str = "cycle",
-                block_cycles: int = DEFAULT_BLOCK_CYCLES, name: str = "running_max") -> DataFrame:
-    """Largest ``value`` of the engine up to and including each row (NULLs skipped)."""
-    keys = list(keys)
-    df = with_blocks(df, order, block_cycles)
-    in_block = Window.partitionBy(*keys, BLOCK).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    df = df.withColumn("_here", F.max(value).over(in_block))
-    blocks = df.groupBy(*keys, BLOCK).agg(F.max(value).alias("_block_max"))
-    earlier = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    carry = blocks.select(*keys, BLOCK, F.max("_block_max").over(earlier).alias("_before"))
-    out = df.join(carry, keys + [BLOCK], "left")
-    return out.withColumn(name, F.greatest("_here", "_before")).drop("_here", "_before")
+def drift_scale(finished: DataFrame) -> DataFrame:
+    """Per subset, the drift at which an engine is worn out: the mean of finished engines' largest drifts."""
+    per_engine = add_life_metrics(finished).groupBy(*ENGINE).agg(F.max("sensor_delta_norm").alias("_most"))
+    return per_engine.groupBy("subset").agg(F.avg("_most").alias("_scale"))
 
 
-def live_scores(readings: DataFrame, model: RidgeModel, keys: Sequence[str] = ENGINE,
+def live_scores(readings: DataFrame, model: RidgeModel, scale: DataFrame, keys: Sequence[str] = ENGINE,
                 baseline_cycles: int = DEFAULT_BASELINE_CYCLES,
                 block_cycles: int = DEFAULT_BLOCK_CYCLES) -> DataFrame:
-    """Causal health scores and predicted remaining life for every reading."""
+    """Causal health scores and predicted remaining life for every reading.
+
+    ``scale`` has the worn-out drift ``_scale`` per ``subset``.
+    """
     keys = list(keys)
     df = with_blocks(readings, "cycle", block_cycles)
     early = F.col("cycle") <= F.lit(baseline_cycles)
@@ -61,14 +53,17 @@ def live_scores(readings: DataFrame, model: RidgeModel, keys: Sequence[str] = EN
         F.min("cycle").alias("_first_cycle"),
         *[F.avg(F.when(early, F.col(c))).alias(baseline_name(c)) for c in CHANNELS],
     )
-    df = attach_engine_stats(df, stats, keys)
+    df = attach_engine_stats(df, stats.join(scale, "subset", "left"), keys)
+    # During early life the baseline is the mean of the cycles flown until then.
+    so_far = Window.partitionBy(*keys).orderBy("cycle").rowsBetween(Window.unboundedPreceding, 0)
+    starting = df.where(early).withColumns({baseline_name(c): F.avg(c).over(so_far) for c in CHANNELS})
+    df = starting.unionByName(df.where(~early))
     squares = [(F.col(c) - F.col(baseline_name(c))) * (F.col(c) - F.col(baseline_name(c))) for c in CHANNELS]
     df = df.withColumn("sensor_delta_norm", F.sqrt(balanced_sum(squares))).drop(*[baseline_name(c) for c in CHANNELS])
-    df = running_max(df, "sensor_delta_norm", keys, "cycle", block_cycles, "_max_drift")
     feats = add_rolling_features(df, model.rolling_window, keys=keys, block_cycles=block_cycles)
     pred = prediction(model, feats)
     flown = (F.col("cycle") - F.col("_first_cycle")).cast("double")
-    m = F.col("_max_drift")
+    m = F.col("_scale")
     scored = feats.select(
         *[c for c in feats.columns],
         pred.alias("pred_rul"),
@@ -89,5 +84,6 @@ def live_scores(readings: DataFrame, model: RidgeModel, keys: Sequence[str] = EN
 def live_health_scores(spark: SparkSession, data_dir: str, model_id: int = 1001, split: str = "test") -> DataFrame:
     """Live health and predicted remaining life of every current reading of running engines."""
     model = to_model(deployed_model_rows(spark, data_dir, model_id))
+    scale = drift_scale(curated_readings(spark, data_dir, split="train"))
     readings = curated_readings(spark, data_dir, split=split)
-    return live_scores(readings, model).select(*LIVE_COLUMNS)
+    return live_scores(readings, model, scale).select(*LIVE_COLUMNS)

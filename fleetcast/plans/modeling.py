@@ -26,7 +26,7 @@ from fleetcast.operators.split import split_by_unit, tag_sides
 from fleetcast.plans.text import scan_subset
 from fleetcast.session import fresh_output_dir
 from fleetcast.sources.export import read_csv, write_csv
-from fleetcast.sources.feed import curated_readings, latest_blocked, read_feed
+from fleetcast.sources.feed import curated_readings, latest_blocked, latest_readings, read_feed
 from fleetcast.sources.modeltable import (
     MODEL_SCHEMA,
     deployed_model_rows,
@@ -92,7 +92,8 @@ def _train_latest(spark: SparkSession, data_dir: str, subset: str | None = None)
 
 def zscore_fit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per subset and channel: mean and population std over current training readings."""
-    stats = zscore_fit(_train_latest(spark, data_dir), CHANNELS, ["subset"])
+    readings = latest_readings(read_feed(spark, data_dir, split="train"))
+    stats = zscore_fit(readings, CHANNELS, ["subset"])
     return stats.select("subset", "channel", "mean", "std")
 
 
@@ -294,8 +295,8 @@ def _subset_engines(spark: SparkSession, data_dir: str, subset: str) -> DataFram
 def holdout_units(spark: SparkSession, data_dir: str, subset: str = "FD001", val_fraction: float = 0.2,
                   seed: int = 0) -> DataFrame:
     """The training engines of a subset held out for validation."""
-    readings = _subset_engines(spark, data_dir, subset)
-    return pick_holdout(readings, ["subset", "unit"], val_fraction, seed).select("subset", "unit")
+    engines = read_feed(spark, data_dir, split="train", subset=subset)
+    return pick_holdout(engines, ["subset", "unit"], val_fraction, seed).select("subset", "unit")
 
 
 def unit_split(spark: SparkSession, data_dir: str, subset: str = "FD001", val_fraction: float = 0.2,
@@ -318,7 +319,8 @@ def _holdout_run(spark: SparkSession, data_dir: str, subset: str, val_fraction:
     sides.  Returns the stored ``predictions`` and ``metrics`` tables.
     """
     frame = fleet_training_frame(spark, data_dir, subset, window)
-    held = pick_holdout(frame, ["subset", "unit"], val_fraction, seed)
+    engines = read_feed(spark, data_dir, split="train", subset=subset)
+    held = pick_holdout(engines, ["subset", "unit"], val_fraction, seed)
     train, validation = split_by_unit(frame, held, ["subset", "unit"])
     model = _fit(train, window, l2)
     preds = validation.select("subset", "unit", "cycle", "rul", prediction(model, validation).alias("pred_rul"))

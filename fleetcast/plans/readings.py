@@ -23,7 +23,9 @@ from fleetcast.operators.health import (
     drop_blocks,
     early_life_baseline as baseline_op,
 )
-from fleetcast.sources.feed import curated_readings, latest_readings as latest_op, read_feed
+from fleetcast.session import fresh_output_dir
+from fleetcast.sources.feed import ARRIVAL, curated_readings, latest_readings as latest_op, read_feed
+from fleetcast.streaming.jobs import readings_table
 
 KEY = ["subset", "split", "unit", "cycle"]
 
@@ -32,14 +34,32 @@ def _train_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return curated_readings(spark, data_dir, split="train")
 
 
-def latest_feed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current row per engine and cycle from the whole feed (both splits)."""
-    return latest_op(read_feed(spark, data_dir))
+def _train_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training readings without channels, for jobs that only need the cycles."""
+    return curated_readings(spark, data_dir, split="train", channels=[])
+
+
+def latest_feed_readings(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Merge the feed (both splits) into a curated table: one current row per engine and cycle.
+
+    The table lives in ``table_dir`` (a fresh folder by default).  Only rows that
+    arrived after those it has are read; a newer arrival replaces the stored
+    row, an older one never does, and a rerun without new arrivals changes nothing.
+    """
+    table = readings_table(spark, table_dir or fresh_output_dir(spark, "latest_readings"))
+    done = table.last_mark()
+    arrivals = read_feed(spark, data_dir)
+    if done is not None:
+        arrivals = arrivals.where(F.col(ARRIVAL) > F.lit(done))
+    newest = arrivals.agg(F.max(ARRIVAL)).first()[0]
+    if newest is not None:
+        table.append(latest_op(arrivals), table.last_batch() + 1, newest)
+    return latest_op(table.rows().drop("_batch"))
 
 
 def rul_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remaining useful life of every training reading: last cycle minus this cycle."""
-    out = add_life_metrics(_train_readings(spark, data_dir), drift=False)
+    out = add_life_metrics(_train_cycles(spark, data_dir), drift=False)
     return drop_blocks(out).select(*KEY, "rul")
 
 
@@ -47,13 +67,13 @@ def failure_probability(spark: SparkSession, data_dir: str, horizon: int = 30,
                         scale: float = 10.0) -> DataFrame:
     """Logistic failure probability within ``horizon`` cycles of every training reading."""
     prob = probability_expr("rul", horizon, scale)
-    out = add_life_metrics(_train_readings(spark, data_dir), drift=False)
+    out = add_life_metrics(_train_cycles(spark, data_dir), drift=False)
     return drop_blocks(out).select(*KEY, "rul", prob.alias(f"failure_probability_{horizon}"))
 
 
 def maintenance_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Countdown bucket and due flag of every training reading."""
-    out = add_risk_and_buckets(add_life_metrics(_train_readings(spark, data_dir), drift=False))
+    out = add_risk_and_buckets(add_life_metrics(_train_cycles(spark, data_dir), drift=False))
     return drop_blocks(out).select(
         *KEY, "maintenance_due_in_cycles", "maintenance_bucket", "maintenance_flag"
     )
@@ -61,14 +81,15 @@ def maintenance_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def health_rul(spark: SparkSession, data_dir: str) -> DataFrame:
     """Life-fraction health of every training reading."""
-    out = add_life_metrics(_train_readings(spark, data_dir), drift=False)
+    out = add_life_metrics(_train_cycles(spark, data_dir), drift=False)
     return drop_blocks(out).select(*KEY, "rul", "health_rul")
 
 
 def early_life_baseline(spark: SparkSession, data_dir: str,
                         baseline_cycles: int = DEFAULT_BASELINE_CYCLES) -> DataFrame:
     """Per training engine, the early-life mean of every channel."""
-    out = baseline_op(_train_readings(spark, data_dir), ENGINE, "cycle", baseline_cycles)
+    early = read_feed(spark, data_dir, split="train").where(F.col("cycle") <= baseline_cycles)
+    out = baseline_op(latest_op(early), ENGINE, "cycle", baseline_cycles)
     return out.select(*ENGINE, *[baseline_name(c) for c in CHANNELS])
 
 
@@ -94,7 +115,7 @@ def health_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Engine, cycle and exactly the 24 raw channels of every current reading."""
-    return latest_feed_readings(spark, data_dir).select(*KEY, *CHANNELS)
+    return latest_op(read_feed(spark, data_dir)).select(*KEY, *CHANNELS)
 
 
 def near_failure_at_cycle(spark: SparkSession, data_dir: str, at_cycle: int = 150) -> DataFrame:
@@ -103,7 +124,7 @@ def near_failure_at_cycle(spark: SparkSession, data_dir: str, at_cycle: int = 15
     Remaining life is computed over each engine's whole life before the cycle
     filter; the filter itself only narrows the reading side of the join.
     """
-    out = add_risk_and_buckets(add_life_metrics(_train_readings(spark, data_dir), drift=False))
+    out = add_risk_and_buckets(add_life_metrics(_train_cycles(spark, data_dir), drift=False))
     at = drop_blocks(out).filter(F.col("cycle") == F.lit(at_cycle)).select(
         "subset", "unit", "cycle", "rul", "failure_probability_30", "maintenance_bucket",
         "maintenance_flag",

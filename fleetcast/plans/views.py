@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetcast.operators import views as ops
 from fleetcast.plans.extract import fleet_extract
+from fleetcast.plans.readings import maintenance_buckets
 
 
 def fleet_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,12 +50,12 @@ def degradation_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def maintenance_workload(spark: SparkSession, data_dir: str, at_cycle: int = 150) -> DataFrame:
     """Engines per countdown bucket at ``at_cycle``."""
-    return ops.maintenance_workload(fleet_extract(spark, data_dir), at_cycle)
+    return ops.maintenance_workload(maintenance_buckets(spark, data_dir), at_cycle)
 
 
 def bucket_occupancy_by_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Engines per countdown bucket at every cycle."""
-    return ops.bucket_occupancy_by_cycle(fleet_extract(spark, data_dir))
+    return ops.bucket_occupancy_by_cycle(maintenance_buckets(spark, data_dir))
 
 
 def fleet_health_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

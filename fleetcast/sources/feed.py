@@ -77,7 +77,8 @@ def latest_readings(feed: DataFrame, keys: Sequence[str] = ENGINE, order: str =
 
 def curated_readings(spark: SparkSession, data_dir: str, split: str | None = None,
                      subset: str | None = None, block_cycles: int = DEFAULT_BLOCK_CYCLES,
-                     positions: bool = False) -> DataFrame:
+                     positions: bool = False, channels: Sequence[str] = CHANNELS,
+                     buckets: int | None = None) -> DataFrame:
     """The latest readings, written once as a table bucketed by ``(engine, block)``.
 
     Jobs that pass over the readings several times (engine statistics, then
@@ -88,9 +89,12 @@ def curated_readings(spark: SparkSession, data_dir: str, split: str | None = Non
     partition, one file per bucket), per-engine aggregates, per-block windows
     and joins on ``(engine, block)`` read it without another exchange, and
     each reader scans only the columns it needs.  ``positions`` adds block
-    positions for rolling windows (see :func:`latest_blocked`).
+    positions for rolling windows (see :func:`latest_blocked`).  Only the named
+    ``channels`` are read and stored.  ``buckets`` (by default the number of
+    shuffle partitions) fixes the number of files and of later tasks: choose it
+    so that a bucket fits an executor's memory.
     """
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    feed = read_feed(spark, data_dir, split=split, subset=subset)
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    feed = read_feed(spark, data_dir, split=split, subset=subset).select(*ENGINE, "cycle", ARRIVAL, *channels)
     latest = latest_blocked(feed, block_cycles=block_cycles, positions=positions, partitions=buckets)
     return bucketed_table(spark, latest, [*ENGINE, BLOCK], buckets, "curated_readings")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import uuid
 from collections.abc import Sequence
 
@@ -27,9 +28,17 @@ def bucketed_table(spark: SparkSession, df: DataFrame, columns: Sequence[str], b
     table is registered, under a fresh name, in the session catalogue, which
     is what lets readers see the bucketing.  ``df`` should already be
     hash-partitioned on ``columns`` into ``buckets`` partitions, so every
-    task writes a single bucket file.
+    task writes a single bucket file.  The catalogue entry goes when the
+    program ends; the files are the checkpoint folder's to clean.
     """
     table = f"fleetcast_{name}_{uuid.uuid4().hex[:12]}"
     path = f"{checkpoint_root(spark)}/fleetcast/{table}"
     df.write.bucketBy(buckets, *columns).option("path", path).mode("error").saveAsTable(table)
+    atexit.register(_forget, spark, table)
     return spark.table(table)
+
+
+def _forget(spark: SparkSession, table: str) -> None:
+    """Drop a catalogue entry made by this program, unless its session has ended."""
+    if spark.sparkContext._jsc is not None:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")

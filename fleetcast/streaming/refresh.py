@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetcast.functions.channels import ENGINE
+from fleetcast.operators.blocks import attach_engine_stats, with_blocks
 from fleetcast.plans.extract import dashboard_metrics
 from fleetcast.session import fresh_output_dir
 from fleetcast.sources.feed import latest_blocked, read_feed
@@ -40,7 +41,7 @@ def _extract_schema(spark: SparkSession, data_dir: str):
 def refresh_dashboard(spark: SparkSession, data_dir: str, root: str, until: datetime | None = None) -> int:
     """Process feed arrivals after the stored position (up to ``until``); return rows added."""
     schema = _extract_schema(spark, data_dir)
-    readings = readings_table(spark, root)
+    readings = readings_table(spark, root, "dashboard")
     extract = _extract_table(spark, root, schema)
     done = extract.last_mark()
     arrivals = read_feed(spark, data_dir, split="train")
@@ -54,7 +55,7 @@ def refresh_dashboard(spark: SparkSession, data_dir: str, root: str, until: date
     batch = max(readings.last_batch(), extract.last_batch()) + 1
     readings.append(arrivals, batch)
     touched = arrivals.select(*ENGINE).distinct()
-    current = readings.rows().drop("_batch").join(touched, list(ENGINE), "left_semi")
+    current = attach_engine_stats(with_blocks(readings.rows().drop("_batch")), touched, ENGINE, "inner")
     extract.append(dashboard_metrics(latest_blocked(current)), batch, summary["mark"])
     return int(summary["rows"])
 
