@@ -76,7 +76,7 @@ def score_texts(p: Params, texts: Sequence[str | None]) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(pooled @ p["out"] + p["out_bias"], -30, 30).astype(float)))
 
 
-def train(texts: Sequence[str | None], labels: Sequence[int], epochs: int = 8, per_text: int = 6, seed: int = 7) -> Params:
+def train(texts: Sequence[str | None], labels: Sequence[int], epochs: int = 12, per_text: int = 8, seed: int = 7) -> Params:
     """Fit the network by stochastic gradient descent (Adam) on labelled texts.
 
     In each epoch a text is represented by ``per_text`` of its chunks, drawn anew, so
@@ -100,6 +100,7 @@ def train(texts: Sequence[str | None], labels: Sequence[int], epochs: int = 8, p
         for k in range(0, len(order), 16):
             batch, step = order[k : k + 16], step + 1
             drawn = [parts[i][rng.permutation(len(parts[i]))[:per_text]] for i in batch]
+            drawn = [_shortened(d, rng) if rng.random() < 0.15 else d for d in drawn]
             for name, g in _gradients(p, drawn, y[batch]).items():
                 m, v = moments[name]
                 m += 0.1 * (g - m)
@@ -108,6 +109,13 @@ def train(texts: Sequence[str | None], labels: Sequence[int], epochs: int = 8, p
     return p
 
 
+def _shortened(drawn: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """The start of one chunk alone, as in a very short text: brevity is no fault."""
+    short = drawn[:1].copy()
+    short[:, rng.integers(16, 128) :] = 0
+    return short
+
+
 def _gradients(p: Params, drawn: list[np.ndarray], y: np.ndarray) -> Params:
     """Gradient of the mean log loss; only the strongest window of a filter gets a share of it."""
     rows = np.concatenate(drawn)
@@ -150,7 +158,8 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, per_class: int = 600,
     """Train on up to ``per_class`` documents of each label that are not held out.
 
     The sample is the rows with the smallest hashes among labelled texts of at most
-    ``max_chars`` characters, which bounds what the driver gets.  Rows without a
+    ``max_chars`` characters, which bounds what the driver gets.  Scores then follow
+    the shares of the labels in the whole table.  Rows without a
     label, id or text are not used.  With one label only, or none, the network
     learns that constant or stays untrained.
     """
@@ -160,7 +169,12 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, per_class: int = 600,
     picked = [known.where(F.col("quality") == q).join(short.select("doc_id"), "doc_id").orderBy(*order).limit(per_class) for q in (0, 1)]
     sample = short.join(F.broadcast(picked[0].union(picked[1])), "doc_id").collect()
     sample.sort(key=lambda r: (r["doc_id"], r["text"]))
-    return train([r["text"] for r in sample], [r["quality"] for r in sample])
+    model = train([r["text"] for r in sample], [r["quality"] for r in sample])
+    shares = {r["quality"]: r["count"] for r in known.groupBy("quality").count().collect()}
+    drawn = [sum(r["quality"] == q for r in sample) for q in (0, 1)]
+    if all(drawn):  # the sample has more of the rarer label than the corpus
+        model["out_bias"] += np.float32(np.log(shares[1] / shares[0] * drawn[0] / drawn[1]))
+    return model
 
 
 def score_quality(docs: DataFrame, model: Params) -> DataFrame:
