@@ -100,7 +100,7 @@ def train(texts: Sequence[str | None], labels: Sequence[int], epochs: int = 12,
         for k in range(0, len(order), 16):
             batch, step = order[k : k + 16], step + 1
             drawn = [parts[i][rng.permutation(len(parts[i]))[:per_text]] for i in batch]
-            drawn = [_shortened(d, rng) if rng.random() < 0.15 else d for d in drawn]
+            drawn = [_shortened(d, rng) if y[i] and rng.random() < 0.15 else d for i, d in zip(batch, drawn, strict=True)]
             for name, g in _gradients(p, drawn, y[batch]).items():
                 m, v = moments[name]
                 m += 0.1 * (g - m)
@@ -110,7 +110,7 @@ def train(texts: Sequence[str | None], labels: Sequence[int], epochs: int = 12,
 
 
 def _shortened(drawn: np.ndarray, rng: np.random.Generator) -> np.ndarray:
-    """The start of one chunk alone, as in a very short text: brevity is no fault."""
+    """The start of one chunk of a good text alone, as in a very short text: brevity is no fault."""
     short = drawn[:1].copy()
     short[:, rng.integers(16, 128) :] = 0
     return short
