@@ -39,7 +39,7 @@ class WordEncoder:
     """Encodes texts with a tokenizer that never joins characters across white space.
 
     The ids of a text are then those of its words, so each distinct word is encoded
-    once and kept while it is in use.
+    once and kept.  Of more than ``CACHE_WORDS`` words, those met first are kept.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -51,31 +51,54 @@ class WordEncoder:
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.separator = self._ids(SEPARATOR)
         self.known: dict[str, bytes] = {}
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.word_ends = np.zeros(self.tokenizer.get_vocab_size(), bool)  #: tokens that only stand at the end of a word
+        if suffix:
+            self.word_ends[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype)
-
-    def _codes(self, words: list[str]) -> list[bytes]:
-        """The ids of each word: all are encoded as one text, with a control character between them."""
-        ids = self._ids(f" {SEPARATOR} ".join(words))
-        cuts = np.flatnonzero(ids == self.separator[0])
-        if len(self.separator) > 1 or len(cuts) != len(words) - 1:  # a word has that character
-            return [self._ids(w).tobytes() for w in words]
+        # The fast form gives the same ids and skips their offsets.
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.dtype)
+
+    def _codes(self, words: list[str]) -> dict[str, bytes]:
+        """The ids of each word.
+
+        Words of letters are encoded as one text and cut where tokens end a word.  The
+        others, and all if that leaves a doubt, get a control character between them.
+        """
+        plain = [w for w in words if w.isalpha()] if self.word_ends.any() else []
+        codes = {}
+        if plain:
+            ids = self._ids(" ".join(plain))
+            cuts = np.flatnonzero(self.word_ends[ids]) + 1
+            if len(cuts) == len(plain):  # one for each word
+                codes = self._cut(plain, ids, [0, *cuts[:-1].tolist()], cuts.tolist())
+        rest = [w for w in words if w not in codes]
+        if rest:
+            ids = self._ids(f" {SEPARATOR} ".join(rest))
+            cuts = np.flatnonzero(ids == self.separator[0])
+            if len(self.separator) > 1 or len(cuts) != len(rest) - 1:  # a word has that character
+                return codes | {w: self._ids(w).tobytes() for w in rest}
+            codes |= self._cut(rest, ids, [0, *(cuts + 1).tolist()], [*cuts.tolist(), len(ids)])
+        return codes
+
+    def _cut(self, words: list[str], ids: np.ndarray, starts: list[int], ends: list[int]) -> dict[str, bytes]:
         raw, size = ids.tobytes(), self.dtype.itemsize
-        starts, ends = [0, *((cuts + 1) * size).tolist()], [*(cuts * size).tolist(), len(raw)]
-        return [raw[a:b] for a, b in zip(starts, ends, strict=True)]
+        return {w: raw[a * size : b * size] for w, a, b in zip(words, starts, ends, strict=True)}
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a text, as bytes of :attr:`dtype`."""
         text = text or ""
         words = _SPACES.split(text) if _ODD_SPACES.search(text) else text.split()
-        new = list({w for w in words if w not in self.known})
-        if new:
-            if len(self.known) + len(new) > CACHE_WORDS:
-                self.known.clear()
-                new = list(set(words))
-            self.known.update(zip(new, self._codes(new), strict=True))
-        return b"".join(map(self.known.__getitem__, words))
+        distinct = set(words)
+        new = list(distinct.difference(self.known))
+        codes = self._codes(new)
+        if len(self.known) + len(new) <= CACHE_WORDS:
+            self.known.update(codes)
+            codes = self.known
+        else:  # full of words met early, which are the frequent ones
+            codes.update((w, self.known[w]) for w in distinct.difference(codes))
+        return b"".join(map(codes.__getitem__, words))
 
 
 _encoders: dict[str, WordEncoder] = {}
