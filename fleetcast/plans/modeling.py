@@ -175,7 +175,7 @@ def fleet_batch_score(spark: SparkSession, data_dir: str, model_id: int = 1001,
     """Score every engine of a split with a deployed model and store the predictions table."""
     model = to_model(deployed_model_rows(spark, data_dir, model_id))
     target = out_dir or fresh_output_dir(spark, "fleet_batch_score")
-    fleet_predictions(spark, data_dir, model, split).write.mode("overwrite").parquet(target)
+    fleet_predictions(spark, data_dir, model, split).write.parquet(target)
     return spark.read.parquet(target)
 
 
@@ -264,7 +264,7 @@ def train_and_score(spark: SparkSession, data_dir: str, subset: str = "FD001", l
     target = out_dir or fresh_output_dir(spark, "train_and_score")
     model = to_model(fleet_train_model(spark, data_dir, subset, l2, window, f"{target}/model"))
     preds = fleet_predictions(spark, data_dir, model, "test", subset)
-    preds.write.mode("overwrite").parquet(f"{target}/predictions")
+    preds.write.parquet(f"{target}/predictions")
     return spark.read.parquet(f"{target}/predictions")
 
 
@@ -281,7 +281,7 @@ def model_round_trip(spark: SparkSession, data_dir: str, model_id: int = 1002,
     """Write a deployed model to a new model table and read it back in position order."""
     rows = deployed_model_rows(spark, data_dir, model_id)
     target = out_dir or fresh_output_dir(spark, "model_round_trip")
-    spark.createDataFrame(rows.collect(), MODEL_SCHEMA).coalesce(1).write.mode("overwrite").parquet(target)
+    spark.createDataFrame(rows.collect(), MODEL_SCHEMA).coalesce(1).write.parquet(target)
     return read_model_table(spark, target)
 
 
@@ -306,8 +306,8 @@ def unit_split(spark: SparkSession, data_dir: str, subset: str = "FD001", val_fr
     held = pick_holdout(readings, ["subset", "unit"], val_fraction, seed)
     target = out_dir or fresh_output_dir(spark, "unit_split")
     train, validation = split_by_unit(readings, held, ["subset", "unit"])
-    train.write.mode("overwrite").parquet(f"{target}/train")
-    validation.write.mode("overwrite").parquet(f"{target}/validation")
+    train.write.parquet(f"{target}/train")
+    validation.write.parquet(f"{target}/validation")
     return tag_sides(readings, held, ["subset", "unit"]).select("subset", "unit", "cycle", "side")
 
 
@@ -325,7 +325,7 @@ def _holdout_run(spark: SparkSession, data_dir: str, subset: str, val_fraction:
     model = _fit(train, window, l2)
     preds = validation.select("subset", "unit", "cycle", "rul", prediction(model, validation).alias("pred_rul"))
     target = out_dir or fresh_output_dir(spark, "holdout_evaluation")
-    preds.write.mode("overwrite").parquet(f"{target}/predictions")
+    preds.write.parquet(f"{target}/predictions")
     stored = spark.read.parquet(f"{target}/predictions")
     err = F.col("pred_rul") - F.col("rul")
     metrics = stored.agg(
@@ -335,7 +335,7 @@ def _holdout_run(spark: SparkSession, data_dir: str, subset: str, val_fraction:
         F.sqrt(F.avg(err * err)).alias("rmse"),
         F.avg(F.abs(err)).alias("mae"),
     )
-    metrics.write.mode("overwrite").parquet(f"{target}/metrics")
+    metrics.write.parquet(f"{target}/metrics")
     return stored, spark.read.parquet(f"{target}/metrics")
 
 
@@ -399,7 +399,7 @@ def split_standardize(spark: SparkSession, data_dir: str, subset: str = "FD001",
     held = pick_holdout(readings, ["subset", "unit"], val_fraction, seed)
     train, validation = split_by_unit(readings, held, ["subset", "unit"])
     target = out_dir or fresh_output_dir(spark, "split_standardize")
-    zscore_fit(train, CHANNELS, ["subset"]).write.mode("overwrite").parquet(f"{target}/stats")
+    zscore_fit(train, CHANNELS, ["subset"]).write.parquet(f"{target}/stats")
     stats = spark.read.parquet(f"{target}/stats")
     return zscore_apply(validation, stats, CHANNELS, ["subset"]).select("subset", "unit", "cycle", *CHANNELS)
 

@@ -29,8 +29,8 @@ def model_frame(spark: SparkSession, model: RidgeModel) -> DataFrame:
 
 
 def write_model(spark: SparkSession, model: RidgeModel, path: str) -> DataFrame:
-    """Write the model table at ``path`` (overwriting it) and return the stored rows."""
-    model_frame(spark, model).coalesce(1).write.mode("overwrite").parquet(path)
+    """Write the model table into a new folder ``path`` and return the stored rows."""
+    model_frame(spark, model).coalesce(1).write.parquet(path)
     return read_model_table(spark, path)
 
 
