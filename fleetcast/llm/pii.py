@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -80,8 +81,10 @@ _SPELLED = re.compile(rf"\b{_NUMBER}(?:[ ,-]{{1,2}}{_NUMBER}){{2,}}\b", re.IGNOR
 _NUMBER_WORD = re.compile(_NUMBER, re.IGNORECASE)
 _DOT = r"(?: ?[\[({<] ?(?:dot|\.) ?[\])}>] ?| dot )"
 _AT = r"(?: ?[\[({<] ?(?:at|@) ?[\])}>] ?| at )"
+#: A name, and the disguised host after it if there is one.  Names without a host match too, and
+#: nothing is given back once matched, so that no character is the start of a second attempt.
 _ADDRESS = re.compile(
-    rf"[A-Za-z0-9_%+-]+(?:(?:\.|{_DOT})[A-Za-z0-9_%+-]+)*(?:@|{_AT})[A-Za-z0-9-]+(?:(?:\.|{_DOT})[A-Za-z0-9-]+)+",
+    rf"[A-Za-z0-9_%+-]++(?:(?:\.|{_DOT})[A-Za-z0-9_%+-]++)*+(?P<host>(?:@|{_AT})[A-Za-z0-9-]++(?:(?:\.|{_DOT})[A-Za-z0-9-]++)++)?",
     re.IGNORECASE,
 )
 _DOT_OR_AT = re.compile(f"(?P<dot>{_DOT})|{_AT}", re.IGNORECASE)
@@ -140,15 +143,23 @@ def disguised_spans(text: str) -> list[Span]:
     view = View(text.translate(_FOLD) if folded else text)
     view.rewrite([(*m.span(), "") for m in _INVISIBLE.finditer(view.text)])
     view.rewrite([edit for m in _SPELLED.finditer(view.text) for edit in _digits(m)])
-    view.rewrite([edit for a in _ADDRESS.finditer(view.text) for edit in _address(a)])
+    view.rewrite([edit for a in _ADDRESS.finditer(view.text) if a["host"] for edit in _address(a)])
     return [(k, int(view.starts[s]), int(view.ends[e - 1])) for k, s, e in plain_spans(view.text)]
 
 
+def _touches(taken: list[tuple[int, int]], span: Span) -> bool:
+    """Whether a span overlaps one of ``taken``, which are in order and apart from each other."""
+    before = bisect_left(taken, (span[2],))
+    return before > 0 and taken[before - 1][1] > span[1]
+
+
 def find_spans(text: str | None) -> tuple[list[Span], list[Span]]:
     """Plain spans, and all spans: the plain ones and disguised ones that touch none of their kind."""
     plain = plain_spans(text or "")
-    taken = {k: [(s, e) for kind, s, e in plain if kind == k] for k in range(len(KINDS))}
-    more = [x for x in disguised_spans(text or "") if all(x[2] <= s or e <= x[1] for s, e in taken[x[0]])]
+    more = disguised_spans(text or "")
+    if more:
+        taken = [[(s, e) for kind, s, e in plain if kind == k] for k in range(len(KINDS))]
+        more = [x for x in more if not _touches(taken[x[0]], x)]
     return plain, sorted([*plain, *more], key=lambda x: (x[1], x[0]))
 
 

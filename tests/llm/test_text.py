@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -42,6 +43,15 @@ def test_disguised_identifiers_map_back_to_the_source():
     assert pii.find_spans("look at the dot on page one two") == ([], [])
 
 
+@pytest.mark.parametrize("part", ["a", "a.", "a dot ", "a at ", "1", "1.", "+1 ", "a@", "a@b.cc ", "one "])
+def test_long_texts_are_scanned_in_one_pass(part):
+    text = part * 100_000 + "; jo [at] mail [dot] org"  # made up; takes hours if every start is tried to the end
+    start = time.monotonic()
+    spans = pii.find_spans(text)[1]
+    assert text[slice(*spans[-1][1:])] == "jo [at] mail [dot] org"
+    assert time.monotonic() - start < 30
+
+
 def test_plain_identifiers_equal_the_patterns():
     r = random.Random(1)
     for _ in range(2000):  # random strings of the characters that matter
