@@ -2,7 +2,7 @@
 
 Lines are compared by hash.  Of every stretch of ``LEAST_WORDS`` words the line with the
 smallest hash is a fingerprint, so any two equal stretches of that length share one.
-Fingerprints that occur again are joined to their first occurrence, and the match is
+Fingerprints of equal stretches are joined to the first of them, and the match is
 extended line by line both ways.  If it has at least ``LEAST_WORDS`` words, the later
 lines go.  Only DataFrame functions are used.
 
@@ -48,18 +48,21 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     order = Window.partitionBy("doc_id").orderBy("at")
     near = F.struct("line", "hash", "words")
     reach = 2 * LEAST_WORDS - 1
+    stretch = order.rangeBetween(0, LEAST_WORDS - 1)
     marked = lines.select(
         "*",
-        F.min(F.struct("hash", "line")).over(order.rangeBetween(0, LEAST_WORDS - 1)).alias("least"),
+        F.struct(F.min(F.struct("hash", "line")).over(stretch)["line"].alias("line"), F.xxhash64(F.collect_list("hash").over(stretch)).alias("key")).alias("least"),
+        (F.sum("words").over(stretch) >= LEAST_WORDS).alias("whole"),
         F.collect_list(near).over(order.rangeBetween(-reach, -1)).alias("up"),
         F.collect_list(near).over(order.rangeBetween(1, reach)).alias("down"),
     )
-    # A line is a fingerprint if it is the least of a stretch that starts at it or shortly before.
-    chosen = F.array_contains(F.collect_set("least.line").over(order.rangeBetween(1 - LEAST_WORDS, 0)), F.col("line"))
-    prints = marked.withColumn("chosen", chosen).where("chosen").select("hash", "doc_id", "line", "words", F.reverse("up").alias("up"), "down")
-    prints = stored(prints, "line-fingerprints")
-    firsts = prints.groupBy("hash").agg(F.min(F.struct("doc_id", "line", "up", "down")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    later = prints.join(firsts.select("hash", "first"), "hash").where("(doc_id, line) != (first.doc_id, first.line)")
+    # A line is the fingerprint of the stretches, starting at it or shortly before, whose least line it is.
+    around = F.collect_set(F.when(F.col("whole"), F.col("least"))).over(order.rangeBetween(1 - LEAST_WORDS, 0))
+    keys = F.transform(F.filter(around, lambda x: x["line"] == F.col("line")), lambda x: x["key"])
+    prints = marked.withColumn("keys", keys).where("size(keys) > 0").select("keys", "hash", "doc_id", "line", "words", F.reverse("up").alias("up"), "down")
+    prints = stored(prints, "line-fingerprints").withColumn("key", F.explode("keys")).drop("keys")
+    firsts = prints.groupBy("key").agg(F.min(F.struct("doc_id", "line", "up", "down")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    later = prints.join(firsts.select("key", "first"), "key").where("(doc_id, line) != (first.doc_id, first.line)")
     up = F.slice("up", F.lit(1), _equal(F.col("up"), F.col("first.up")))
     down = F.slice("down", F.lit(1), _equal(F.col("down"), F.col("first.down")))
     run = F.concat(up, F.array(F.struct("line", "hash", "words")), down)

@@ -187,6 +187,14 @@ def test_repeated_stretches_of_lines_go(spark):
     assert [rows[i]["n_dropped"] for i in range(8)] == [0, 4, 0, 0, 0, 0, 1, 4]
 
 
+def test_repeats_are_found_although_their_lines_occur_alone_before(spark):
+    passage = [_prose(f"common {k}", 12) for k in range(6)]
+    alone = "\n".join(f"{line}\n{_prose(k, 20)}" for k, line in enumerate(passage))
+    texts = [alone, "\n".join([_prose("a", 20), *passage]), "\n".join([*passage, _prose("b", 20)])]
+    rows = lines.dedup_lines(_docs(spark, [(i, t, "") for i, t in enumerate(texts)])).orderBy("doc_id").collect()
+    assert [r["text"] for r in rows] == [*texts[:2], _prose("b", 20)]
+
+
 def test_roles_are_repaired_and_rendered(spark, monkeypatch):
     # Made-up conversations.
     given = {
