@@ -73,7 +73,7 @@ def chat_format(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that repeat an earlier stretch of the corpus."""
+    """Every document without the words that repeat an earlier stretch of the corpus."""
     return lines.dedup_lines(_table(spark, data_dir, "documents"))
 
 

@@ -1,85 +1,129 @@
-"""Delete stretches of lines that repeat earlier ones, found by winnowing.
-
-Lines are compared by hash.  Of every stretch of ``LEAST_WORDS`` words the line with the
-smallest hash is a fingerprint, so any two equal stretches of that length share one.
-Fingerprints of equal stretches are joined to the first of them, and the match is
-extended line by line both ways.  If it has at least ``LEAST_WORDS`` words, the later
-lines go.  Only DataFrame functions are used.
-
-A line counts as at most ``LEAST_WORDS`` words.  Then a fingerprint has all lines that
-its stretch or the lines next to it can add within twice that distance, so each
-fingerprint carries just those neighbours, and longer matches are covered by the
-fingerprints along them.
+"""Delete stretches of text that repeat earlier ones, to the exact word.
+
+A word goes if it lies in a window of ``LEAST_WORDS`` words that occurs earlier, wherever
+lines begin and end.  Hashing the window at every word of a corpus would be costly, so
+texts are first cut into short units after words whose hash meets a condition.  Equal
+stretches are cut alike, so a window that holds a unit found nowhere else cannot repeat.
+Only the other windows are hashed.  Only DataFrame functions are used.
+
+Neither step joins rows to their copies: a unit that occurs once and the first window of
+its kind both come out of one aggregate with their places, and the rest of a text's
+windows are the repeats.
+
+Arrays are exploded with ``explode_outer`` and not filtered by what is computed from
+them: Spark would move such a filter, also one that it infers from ``explode``, below the
+columns that lambdas look into, and compute those anew for every element.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetcast.llm.storage import stored
 
 LEAST_WORDS = 50
+UNIT_WORDS = 10  #: expected words of a unit
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """Lines with words: place in the text, hash, counted words and where they start."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    counted = lines.select("doc_id", "line", F.xxhash64(F.trim("text")).alias("hash"), F.least(F.regexp_count("text", F.lit(WORD)), F.lit(LEAST_WORDS)).cast("long").alias("words")).where("words > 0")
-    before = Window.partitionBy("doc_id").orderBy("line").rowsBetween(Window.unboundedPreceding, -1)
-    return counted.withColumn("at", F.coalesce(F.sum("words").over(before), F.lit(0)))
+def _hashes(text: Column) -> Column:
+    return F.transform(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), lambda w: F.xxhash64(w))
 
 
-def _equal(a: Column, b: Column) -> Column:
-    """How many entries of two arrays are equal from the start on."""
-    same = F.zip_with(a, b, lambda x, y: F.coalesce(x["hash"] == y["hash"], F.lit(False)))
-    first_other = F.array_position(same, False)
-    return F.when(first_other > 0, first_other - 1).otherwise(F.size(same)).cast("int")
+def _open_windows(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``ranges``, the first and last starts of runs of windows that may repeat.
 
+    A unit spans the word that it is cut after, too, as only that word makes it begin there.
+    The end of a text counts as a unit that occurs once.
+    """
+    hashed = docs.where("doc_id is not null").select("doc_id", _hashes(F.col("text")).alias("words"))
+    places = F.sequence(F.lit(1), F.greatest(F.size("words"), F.lit(1)))
+    cuts = F.filter(places, lambda i: F.get("words", i - 1) % UNIT_WORDS == 0)
+    cut = hashed.select("doc_id", "words", cuts.alias("cuts"))
+
+    def unit(end: Column, k: Column) -> Column:
+        start = F.get("cuts", k)
+        return F.struct((start - 1).alias("start"), end.alias("end"), F.xxhash64(F.slice("words", start + 1, end - start)).alias("key"))
+
+    units = F.transform(F.slice("cuts", F.lit(2), F.size("cuts")), unit)
+    size = F.greatest(F.size("words"), F.lit(0))
+    ending = F.struct(size.alias("start"), (size + 1).alias("end"), F.xxhash64("doc_id", F.lit("end")).alias("key"))
+    listed = cut.select("doc_id", F.explode_outer(F.concat(units, F.array(ending))).alias("unit")).select("doc_id", "unit.*")
+    single = listed.where(F.col("end") - F.col("start") <= LEAST_WORDS).groupBy("key").agg(
+        F.min("doc_id").alias("doc_id"), F.min("start").alias("start"), F.min("end").alias("end"), F.count(F.lit(1)).alias("n")
+    )
+    walls = single.where("n = 1").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("walls"))
+    after = lambda k: F.when(k > 0, F.get("walls", k - 1)["start"] + 1).otherwise(0)
+    ranges = F.transform("walls", lambda x, k: F.struct(after(k).alias("low"), (x["end"] - 1 - LEAST_WORDS).alias("high")))
+    return walls.select("doc_id", F.filter(ranges, lambda r: r["low"] <= r["high"]).alias("ranges")).where("size(ranges) > 0")
 
-def repeated_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``drop``, the places of lines (from 0) that repeat an earlier stretch.
 
-    Earlier means a smaller ``doc_id``, or a line further up in the same text.  Needs
-    ``doc_id`` without repeats; rows without an id take no part.
+def _starts() -> Column:
+    return F.flatten(F.transform("ranges", lambda r: F.sequence(r["low"], r["high"])))
+
+
+def repeated_words(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``drop``, the ``start`` and ``end`` (exclusive) of stretches of words that repeat earlier ones.
+
+    Earlier means a smaller ``doc_id``, or further up in the same text.  Needs ``doc_id``
+    without repeats; rows without an id take no part.
     """
-    lines = _lines(docs.where("doc_id is not null"))
-    order = Window.partitionBy("doc_id").orderBy("at")
-    near = F.struct("line", "hash", "words")
-    reach = 2 * LEAST_WORDS - 1
-    stretch = order.rangeBetween(0, LEAST_WORDS - 1)
-    marked = lines.select(
-        "*",
-        F.struct(F.min(F.struct("hash", "line")).over(stretch)["line"].alias("line"), F.xxhash64(F.collect_list("hash").over(stretch)).alias("key")).alias("least"),
-        (F.sum("words").over(stretch) >= LEAST_WORDS).alias("whole"),
-        F.collect_list(near).over(order.rangeBetween(-reach, -1)).alias("up"),
-        F.collect_list(near).over(order.rangeBetween(1, reach)).alias("down"),
-    )
-    # A line is the fingerprint of the stretches, starting at it or shortly before, whose least line it is.
-    around = F.collect_set(F.when(F.col("whole"), F.col("least"))).over(order.rangeBetween(1 - LEAST_WORDS, 0))
-    keys = F.transform(F.filter(around, lambda x: x["line"] == F.col("line")), lambda x: x["key"])
-    prints = marked.withColumn("keys", keys).where("size(keys) > 0").select("keys", "hash", "doc_id", "line", "words", F.reverse("up").alias("up"), "down")
-    prints = stored(prints, "line-fingerprints").withColumn("key", F.explode("keys")).drop("keys")
-    firsts = prints.groupBy("key").agg(F.min(F.struct("doc_id", "line", "up", "down")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    later = prints.join(firsts.select("key", "first"), "key").where("(doc_id, line) != (first.doc_id, first.line)")
-    up = F.slice("up", F.lit(1), _equal(F.col("up"), F.col("first.up")))
-    down = F.slice("down", F.lit(1), _equal(F.col("down"), F.col("first.down")))
-    run = F.concat(up, F.array(F.struct("line", "hash", "words")), down)
-    runs = later.select("doc_id", run.alias("run"))
-    length = F.aggregate("run", F.lit(0).cast("long"), lambda total, x: total + x["words"])
-    dropped = runs.where(length >= LEAST_WORDS).select("doc_id", F.explode("run.line").alias("line"))
-    return dropped.groupBy("doc_id").agg(F.collect_set("line").alias("drop"))
+    ranges = stored(_open_windows(docs), "open-windows")
+    hashed = docs.select("doc_id", "text").join(ranges, "doc_id").select("doc_id", _hashes(F.col("text")).alias("words"), _starts().alias("starts"))
+    window = lambda i: F.struct(i.alias("start"), F.xxhash64(F.slice("words", i + 1, LEAST_WORDS)).alias("key"))
+    windows = hashed.select("doc_id", F.explode_outer(F.transform("starts", window)).alias("window")).select("doc_id", "window.*")
+    firsts = windows.groupBy("key").agg(F.min(F.struct("doc_id", "start")).alias("first")).select("first.*")
+    kept = firsts.groupBy("doc_id").agg(F.collect_list("start").alias("kept"))
+    again = F.array_except(_starts(), F.coalesce("kept", F.array().cast("array<int>")))
+    later = ranges.join(kept, "doc_id", "left").select("doc_id", again.alias("again")).where("size(again) > 0")
+    # Windows that overlap or touch make one stretch.
+    opens = F.filter("again", lambda i, k: (k == 0) | (i - F.get("again", k - 1) > LEAST_WORDS))
+    closes = F.filter("again", lambda i, k: F.coalesce(F.get("again", k + 1) - i > LEAST_WORDS, F.lit(True)))
+    drop = F.zip_with(opens, closes, lambda a, b: F.struct(a.alias("start"), (b + LEAST_WORDS).alias("end")))
+    return later.select("doc_id", drop.alias("drop"))
+
+
+def _seam(before: Column, after: Column) -> Column:
+    """The space left where words go: whole lines take one line end along, parts of lines one space."""
+    breaks = lambda gap: F.contains(gap, F.lit("\n"))
+    lines = F.concat(F.regexp_extract(before, r"(?s)^.*\n", 0), F.regexp_replace(after, r"^[^\n]*\n", ""))
+    return F.when(breaks(before) & breaks(after), lines).when(breaks(after), after).otherwise(before)
 
 
 def dedup_lines(docs: DataFrame) -> DataFrame:
-    """Each document without the lines that repeat an earlier stretch of text.
+    """Each document without the stretches of at least ``LEAST_WORDS`` words that repeat earlier text.
 
-    Returns ``doc_id``, ``text`` and ``n_dropped``.  A missing text stays missing, a
-    text all of whose lines go becomes empty.
+    Returns ``doc_id``, ``text`` and ``n_dropped``, the number of lines that lost words.
+    Lines without any words left go as a whole.  A missing text stays missing, a text all
+    of whose words go becomes empty.
     """
-    lines = F.split("text", "\n")
-    kept = F.filter(lines, lambda _, i: ~F.array_contains("drop", i))
-    joined = docs.select("doc_id", "text").join(repeated_lines(docs), "doc_id", "left")
-    text = F.when(F.col("drop").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    return joined.select("doc_id", text.alias("text"), F.coalesce(F.size("drop"), F.lit(0)).cast("long").alias("n_dropped"))
+    joined = docs.select("doc_id", "text").join(repeated_words(docs), "doc_id", "left")
+    # Line ends around the text make its first and last lines like all others.
+    framed = F.when(F.col("drop").isNotNull(), F.concat(F.lit("\n"), "text", F.lit("\n")))
+    split = joined.select("*", F.regexp_extract_all(framed, F.lit(WORD), F.lit(0)).alias("words"), F.split(framed, WORD).alias("gaps"))
+
+    def kept(start: Column, end: Column) -> Column:
+        """Words from ``start`` to ``end`` with the gaps between them."""
+        pairs = F.zip_with(F.slice("words", start + 1, end - start), F.slice("gaps", start + 2, end - start - 1), lambda w, g: F.concat(w, F.coalesce(g, F.lit(""))))
+        return F.when(start < end, F.array_join(pairs, "")).otherwise("")
+
+    def piece(x: Column, k: Column) -> Column:
+        """What is left of a dropped stretch and the words after it."""
+        stop = F.coalesce(F.get("drop", k + 1)["start"], F.size("words"))
+        return F.concat(_seam(F.get("gaps", x["start"]), F.get("gaps", x["end"])), kept(x["end"], stop))
+
+    def lines(x: Column, k: Column) -> Column:
+        """Lines of a dropped stretch that no stretch before it has touched."""
+        fresh = F.when(k > 0, F.get("drop", k - 1)["end"]).otherwise(0)
+        breaks = lambda start, end: F.size(F.filter(F.slice("gaps", start + 1, end - start), lambda g: F.contains(g, F.lit("\n"))))
+        return breaks(x["start"] + 1, x["end"]) + F.when(breaks(fresh, x["start"] + 1) > 0, 1).otherwise(0)
+
+    first = F.get("drop", F.lit(0))["start"]
+    head = F.when(first > 0, F.concat(F.get("gaps", F.lit(0)), kept(F.lit(0), first))).otherwise("")
+    tail = F.when(F.get("drop", F.size("drop") - 1)["end"] < F.size("words"), F.get("gaps", F.size("words"))).otherwise("")
+    rest = F.concat(head, F.array_join(F.transform("drop", piece), ""), tail)
+    count = F.aggregate(F.transform("drop", lines), F.lit(0), lambda total, n: total + n)
+    cut = split.select("doc_id", "text", rest.alias("rest"), F.coalesce(count, F.lit(0)).cast("long").alias("n_dropped"))
+    text = F.when(F.col("rest").isNull(), F.col("text")).otherwise(F.substring("rest", F.lit(2), F.length("rest") - 2))
+    return cut.select("doc_id", text.alias("text"), "n_dropped")

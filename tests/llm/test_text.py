@@ -195,6 +195,36 @@ def test_repeats_are_found_although_their_lines_occur_alone_before(spark):
     assert [r["text"] for r in rows] == [*texts[:2], _prose("b", 20)]
 
 
+def test_repeats_inside_longer_lines_go_to_the_exact_word(spark):
+    r, passages = random.Random(6), [_prose(f"passage {k}", 50 + k) for k in range(12)]
+    texts = [f"{_prose(f'before {k}', 7)} {p} {_prose(f'after {k}', 9)}" for k, p in enumerate(passages)]
+    texts += [f"{_prose(f'start {k}', 5)} {p} {_prose(f'end {k}', 8)}\nlast" for k, p in enumerate(passages)]
+    texts += [" ".join(r.choice(passages).split()[:49]) + f" {_prose('other', 30)}", "again " * 70]
+    rows = lines.dedup_lines(_docs(spark, [(i, t, "") for i, t in enumerate(texts)])).orderBy("doc_id").collect()
+    expected = [f"{_prose(f'start {k}', 5)} {_prose(f'end {k}', 8)}\nlast" for k in range(12)]
+    assert [r["text"] for r in rows] == [*texts[:12], *expected, texts[24], "again "]
+    assert [r["n_dropped"] for r in rows] == [0] * 12 + [1] * 12 + [0, 1]
+
+
+def test_repeated_words_equal_brute_force(spark):
+    r, pool = random.Random(8), _prose("pool", 400).split()
+    texts = []
+    for k in range(40):
+        parts = [_prose(f"own {k} {j}", r.randint(1, 30)).split() + pool[(a := r.randrange(340)) : a + r.randint(30, 120)] for j in range(3)]
+        texts.append("".join(w + r.choice([" ", " ", "  ", "\n"]) for part in parts for w in part))
+    seen, expected = set(), {}
+    for i, words in enumerate(t.split() for t in texts):
+        gone = set()
+        for a in range(len(words) - lines.LEAST_WORDS + 1):
+            window = tuple(words[a : a + lines.LEAST_WORDS])
+            gone |= set(range(a, a + lines.LEAST_WORDS)) if window in seen else set()
+            seen.add(window)
+        expected[i] = [w for a, w in enumerate(words) if a not in gone]
+    rows = lines.dedup_lines(_docs(spark, [(i, t, "") for i, t in enumerate(texts)])).collect()
+    assert {r["doc_id"]: r["text"].split() for r in rows} == expected
+    assert sum(map(len, expected.values())) < sum(len(t.split()) for t in texts)
+
+
 def test_roles_are_repaired_and_rendered(spark, monkeypatch):
     # Made-up conversations.
     given = {
