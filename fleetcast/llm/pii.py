@@ -88,6 +88,8 @@ _ADDRESS = re.compile(
     re.IGNORECASE,
 )
 _DOT_OR_AT = re.compile(f"(?P<dot>{_DOT})|{_AT}", re.IGNORECASE)
+#: Four groups of digits with plain or disguised dots between them.
+_DOTTED = re.compile(rf"(?<![0-9])[0-9]++(?:(?:\.|{_DOT})[0-9]++){{3}}", re.IGNORECASE)
 #: Endings that make "name at host dot ending" an address rather than prose.
 _ENDINGS = ("com", "org", "net", "edu", "gov", "info", "biz", "io", "co", "uk", "de", "fr", "es", "it", "eu", "us")
 _HINT = re.compile(r"[\[({<] ?(?:dot|at|[.@]) ?[\])}>]| dot ", re.IGNORECASE)
@@ -143,6 +145,7 @@ def disguised_spans(text: str) -> list[Span]:
     view = View(text.translate(_FOLD) if folded else text)
     view.rewrite([(*m.span(), "") for m in _INVISIBLE.finditer(view.text)])
     view.rewrite([edit for m in _SPELLED.finditer(view.text) for edit in _digits(m)])
+    view.rewrite([(a.start() + m.start(), a.start() + m.end(), ".") for a in _DOTTED.finditer(view.text) for m in _DOT_OR_AT.finditer(a[0])])
     view.rewrite([edit for a in _ADDRESS.finditer(view.text) if a["host"] for edit in _address(a)])
     return [(k, int(view.starts[s]), int(view.ends[e - 1])) for k, s, e in plain_spans(view.text)]
 

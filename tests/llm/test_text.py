@@ -43,6 +43,13 @@ def test_disguised_identifiers_map_back_to_the_source():
     assert pii.find_spans("look at the dot on page one two") == ([], [])
 
 
+@pytest.mark.parametrize("address", ["192[.]168[.]1[.]10", "192 dot 168 dot 1 dot 10", "192.168 (dot) 1.10"])
+def test_disguised_ip_addresses(address):
+    text = f"host {address}, up"  # a made-up address
+    assert [(k, text[s:e]) for k, s, e in pii.find_spans(text)[1]] == [(1, address)]
+    assert pii.find_spans(address.replace("168", "468"))[1] == []
+
+
 @pytest.mark.parametrize("part", ["a", "a.", "a dot ", "a at ", "1", "1.", "+1 ", "a@", "a@b.cc ", "one "])
 def test_long_texts_are_scanned_in_one_pass(part):
     text = part * 100_000 + "; jo [at] mail [dot] org"  # made up; takes hours if every start is tried to the end
