@@ -92,7 +92,8 @@ _DOT_OR_AT = re.compile(f"(?P<dot>{_DOT})|{_AT}", re.IGNORECASE)
 _DOTTED = re.compile(rf"(?<![0-9])[0-9]++(?:(?:\.|{_DOT})[0-9]++){{3}}", re.IGNORECASE)
 #: Endings that make "name at host dot ending" an address rather than prose.
 _ENDINGS = ("com", "org", "net", "edu", "gov", "info", "biz", "io", "co", "uk", "de", "fr", "es", "it", "eu", "us")
-_HINT = re.compile(r"[\[({<] ?(?:dot|at|[.@]) ?[\])}>]| dot ", re.IGNORECASE)
+#: Every disguise that the view undoes; a bare "at" is one only before a host.
+_HINT = re.compile(r"[\[({<] ?(?:dot|at|[.@]) ?[\])}>]| dot | at [a-z0-9-]++\.[a-z0-9-]", re.IGNORECASE)
 
 
 class View:

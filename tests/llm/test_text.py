@@ -43,6 +43,13 @@ def test_disguised_identifiers_map_back_to_the_source():
     assert pii.find_spans("look at the dot on page one two") == ([], [])
 
 
+def test_an_address_is_judged_by_itself():
+    # A made-up address, alone and beside other disguises.
+    for rest in ("", " [dot]", " one two three"):
+        assert pii.describe(pii.find_spans(f"Ask john at example.com{rest}")[1]) == "email:4:23"
+    assert pii.find_spans("We met at noon. Then we left") == ([], [])
+
+
 @pytest.mark.parametrize("address", ["192[.]168[.]1[.]10", "192 dot 168 dot 1 dot 10", "192.168 (dot) 1.10"])
 def test_disguised_ip_addresses(address):
     text = f"host {address}, up"  # a made-up address
