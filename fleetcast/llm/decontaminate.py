@@ -25,8 +25,8 @@ from fleetcast.llm.words import hash_words
 
 HALF = 16  #: words in half a passage; passages overlap by half
 ITEM_BLOCK = 1024  #: items searched for at a time, which bounds the vocabulary sent to executors
-SLOTS = 1 << 22  #: entries of the table that finds vocabulary words
-RANK, OVERSAMPLING = 256, 32
+SLOT_BITS = 22  #: the table that finds vocabulary words has an entry for each value of so many leading bits
+OVERSAMPLING = 32
 
 
 class Vocabulary:
@@ -34,17 +34,19 @@ class Vocabulary:
 
     def __init__(self, items: list[np.ndarray]):
         self.words = np.unique(np.concatenate(items)) if items else np.zeros(0, np.uint64)
-        self.slots = (self.words % np.uint64(SLOTS)).astype(np.int64)
 
     def finder(self) -> np.ndarray:
-        """Table from slot to word number, -1 where there is none."""
-        table = np.full(SLOTS, -1, np.int32)
-        table[self.slots] = np.arange(len(self.words))
+        """Table from slot to the number of its first word, -1 where there is none."""
+        table = np.full(1 << SLOT_BITS, -1, np.int32)
+        slots, first = np.unique(self.words >> np.uint64(64 - SLOT_BITS), return_index=True)
+        table[slots.astype(np.int64)] = first
         return table
 
     def find(self, table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
         """Word numbers, -1 for words that are not in the vocabulary."""
-        at = table[(hashes % np.uint64(SLOTS)).astype(np.int64)]
+        at = table[(hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)]
+        later = np.flatnonzero((at >= 0) & (self.words[at] < hashes))  # perhaps another word of the slot
+        at[later] = np.minimum(np.searchsorted(self.words, hashes[later]), len(self.words) - 1)
         return np.where((at >= 0) & (self.words[at] == hashes), at, -1)
 
 
@@ -84,11 +86,12 @@ def word_weights(docs: DataFrame, vocabulary: Vocabulary) -> tuple[np.ndarray, f
     return np.log(total / (counts[:-1] + 1)).astype(np.float32) + 0.01, float(np.log(total)) + 0.01
 
 
-def latent_space(items: DataFrame, vocabulary: Vocabulary, weights: np.ndarray, rank: int = RANK, seed: int = 3) -> np.ndarray:
+def latent_space(items: DataFrame, vocabulary: Vocabulary, weights: np.ndarray, rank: int, seed: int = 3) -> np.ndarray:
     """Leading right singular vectors (words x rank) of the items' TF-IDF rows ``A``.
 
     The executors sum ``A' (A R)`` for a random ``R``; that one product is enough to
-    approximate the positive semidefinite ``A' A`` and its eigenvectors.
+    approximate the positive semidefinite ``A' A`` and its eigenvectors.  With a rank of
+    the number of items, the space holds every item whole.
     """
     width = min(rank + OVERSAMPLING, len(weights))
     random = lambda: np.random.default_rng(seed).standard_normal((len(weights), width), np.float32)
@@ -163,7 +166,7 @@ def _search(docs: DataFrame, rows: DataFrame, least: tuple[float, float, float],
         return docs.sparkSession.createDataFrame([], ddl)
     vocabulary = Vocabulary([words for _, words in listed])
     weights, unseen = word_weights(docs, vocabulary)
-    space = (latent_space(rows, vocabulary, weights) * weights[:, None]).astype(np.float32)
+    space = (latent_space(rows, vocabulary, weights, len(listed)) * weights[:, None]).astype(np.float32)
     known = [np.searchsorted(vocabulary.words, words) for _, words in listed]
     space = np.vstack([space, np.zeros_like(space[:1])])
     targets = np.array([space[k].sum(0) for k in known])

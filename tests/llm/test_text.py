@@ -156,6 +156,25 @@ def test_benchmark_passages_are_found_also_paraphrased(spark):
     assert decontaminate.contaminated(docs, benchmark.limit(0)).count() == 0
 
 
+def test_verbatim_items_of_a_full_block_are_found(spark):
+    r = random.Random(5)
+    words = [_prose(k, 1) + _prose(-k, 1) for k in range(1, 6000)]
+    items = [" ".join(r.choices(words, k=12)) for _ in range(decontaminate.ITEM_BLOCK)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    # Other words fill most of the passage around each item.
+    docs = _docs(spark, [(k, " ".join([*r.choices(words, k=8), t, *r.choices(words, k=40)]), "s") for k, t in enumerate(items)])
+    found = {(row["doc_id"], row["item_id"]) for row in decontaminate.contaminated(docs, benchmark).collect()}
+    assert found >= {(k, k) for k in range(len(items))}
+
+
+def test_words_that_share_a_slot_are_all_found():
+    words = np.array([5, 6, 5 + (1 << 30), 1 << 50, (1 << 50) + 1, (1 << 64) - 1], np.uint64)
+    vocabulary = decontaminate.Vocabulary([words])
+    table = vocabulary.finder()
+    assert vocabulary.find(table, words).tolist() == [0, 1, 2, 3, 4, 5]
+    assert vocabulary.find(table, np.array([4, 7, 10, (1 << 50) + 2], np.uint64)).tolist() == [-1] * 4
+
+
 def test_common_subsequence():
     r = np.random.default_rng(3)
     for _ in range(50):
