@@ -49,10 +49,11 @@ def apportion(parts: DataFrame, amount: str, seats: Column, within: list[str], o
 
     Quotients well above the last one that counts need no list: with n parts, a part's
     blocks lie between its rounded shares of ``seats - n`` and of ``seats + n``.  Only the
-    quotients between are ranked, at most a few for each part.
+    quotients between are ranked, at most a few for each part.  Parts without any amount
+    get no blocks, also when no part has one.
     """
     group = Window.partitionBy(*within)
-    share = lambda n: F.col(amount) / F.sum(amount).over(group) * n
+    share = lambda n: F.try_divide(F.col(amount), F.sum(amount).over(group)) * n
     n = F.count(F.lit(1)).over(group)
     low = F.greatest(F.floor(share(seats - n)), F.lit(0)).cast("long")
     high = F.ceil(share(seats + n)).cast("long")
@@ -70,10 +71,22 @@ def mix_sources(docs: DataFrame, seed: int = 17) -> DataFrame:
     Returns ``doc_id``, ``size`` (words), ``source_size``, ``target`` and ``taken``,
     repeats counted.  ``taken`` is a number of whole passes over the document and then
     its first words, and never above ``MOST_REPEATS`` times ``size``.  Missing texts have
-    no words, rows without a source form a source, and the same input gives the same mix.
+    no words, rows without a source form a source, a source without words gives none, and
+    the same input gives the same mix.
     """
+    return _taken(docs, seed).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def _text_key(text: Column) -> Column:
+    return F.xxhash64(text)
+
+
+def _taken(docs: DataFrame, seed: int) -> DataFrame:
+    """:func:`mix_sources` with the ``source`` and a ``text_key``, which tell rows without an id apart."""
     words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    sized = docs.select("doc_id", "source", words.alias("size"), F.xxhash64("doc_id", F.lit(seed)).alias("place"))
+    key = _text_key(F.col("text"))
+    place = F.xxhash64(F.coalesce(F.col("doc_id"), key), F.lit(seed))
+    sized = docs.select("doc_id", "source", words.alias("size"), key.alias("text_key"), place.alias("place"))
     sized = stored(sized, "document-sizes")  # the texts are read once
     sources = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
     total = F.sum("source_size").over(Window.partitionBy())
@@ -91,10 +104,10 @@ def mix_sources(docs: DataFrame, seed: int = 17) -> DataFrame:
     dealt = rows.alias("r").join(quotas.alias("q"), same_shard).select("r.*", "shard_size", "quota")
     ahead = Window.partitionBy("source", "shard").orderBy("place", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
     take = F.least(F.col("quota") * BLOCK_WORDS, F.col("shard_size") * MOST_REPEATS)
-    passes = F.coalesce(F.floor(take / F.col("shard_size")), F.lit(0))
+    passes = F.coalesce(F.floor(F.try_divide(take, F.col("shard_size"))), F.lit(0))
     rest = take - passes * F.col("shard_size") - F.coalesce(F.sum("size").over(ahead), F.lit(0))
     taken = passes * F.col("size") + F.greatest(F.lit(0), F.least(rest, "size"))
-    return dealt.select("doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"))
+    return dealt.select("doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"), "source", "text_key")
 
 
 def mixed_documents(docs: DataFrame, seed: int = 17) -> DataFrame:
@@ -102,15 +115,21 @@ def mixed_documents(docs: DataFrame, seed: int = 17) -> DataFrame:
 
     A document is there once for each whole pass and once more with its first words, if
     part of it is taken; ``n_chars``, where there is such a column, follows the text.
-    Needs ``doc_id`` without repeats and nulls.
+    Rows that agree in id, source and text, also those without an id, share evenly what
+    the mix takes of them.
     """
-    counts = mix_sources(docs, seed).where("taken > 0").select("doc_id", "size", "taken")
-    size, taken = F.col("_mix.size"), F.col("_mix.taken")
-    part = taken - size * F.col("_pass")
-    words = F.regexp_extract_all("text", F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0))
-    cut = F.when(part < size, F.array_join(F.slice(words, F.lit(1), part.cast("int")), "")).otherwise(F.col("text"))
-    mixed = docs.join(counts.select("doc_id", F.struct("size", "taken").alias("_mix")), "doc_id")
-    mixed = mixed.withColumn("_pass", F.explode(F.sequence(F.lit(0), F.ceil(taken / size) - 1))).withColumn("text", cut)
-    if "n_chars" in docs.columns:
-        mixed = mixed.withColumn("n_chars", F.length("text").cast("long"))
-    return mixed.select(docs.columns)
+    key = ["doc_id", "source", "text_key"]
+    counts = _taken(docs, seed).groupBy(*key).agg(F.first("size").alias("size"), F.round(F.avg("taken")).cast("long").alias("taken"))
+    counts = counts.where("taken > 0").alias("mix")
+    rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("doc")).alias("row")
+    text = F.col("row.doc.text")
+    same = F.col("row.doc.doc_id").eqNullSafe(F.col("mix.doc_id")) & F.col("row.doc.source").eqNullSafe(F.col("mix.source"))
+    joined = rows.join(counts, same & (_text_key(text) == F.col("mix.text_key")))
+    last = F.ceil(F.try_divide(F.col("mix.taken"), F.col("mix.size"))) - 1
+    passes = joined.select("row.doc", "mix.size", "mix.taken", F.explode(F.sequence(F.lit(0), last)).alias("pass"))
+    part = F.col("taken") - F.col("size") * F.col("pass")
+    words = F.regexp_extract_all("doc.text", F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0))
+    cut = F.when(part < F.col("size"), F.array_join(F.slice(words, F.lit(1), part.cast("int")), "")).otherwise(F.col("doc.text"))
+    mixed = passes.select("doc", cut.alias("cut"))
+    made = {"text": F.col("cut"), "n_chars": F.length("cut").cast("long")}
+    return mixed.select(*[made.get(c, F.col("doc").getField(c)).alias(c) for c in docs.columns])
