@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetcast.llm import chat, decontaminate, jaccard, lines, mixing, pii, quality, tokens, topk, unigram
+from fleetcast.llm import chat, decontaminate, exactdup, jaccard, lines, mixing, pii, quality, tokens, topk, unigram
 from fleetcast.session import fresh_output_dir
 
 
@@ -83,3 +83,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = quality.fit_quality_model(docs, _table(spark, data_dir, "labels"))
     scored = quality.score_quality(docs, model)
     return scored.select("doc_id", quality.held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The document that stays for every document, after streaming all of them through the keyed state."""
+    docs = _table(spark, data_dir, "documents")
+    dedup = exactdup.StreamingDedup(spark, fresh_output_dir(spark, "exact-duplicates"))
+    dedup.add(docs, "0")
+    return dedup.classes(docs).select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
