@@ -74,6 +74,8 @@ class StreamingDedup:
         session = self.spark.newSession()
         session.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
         session.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+        # Else every state partition reserves 4 MB of disk before it holds anything.
+        session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
         stream = session.readStream.schema(self.fingerprints().schema).parquet(f"{self.root}/fingerprints")
         state = stream.groupBy("digest").agg(F.min(_first()).alias("first"), F.count(F.lit(1)).alias("n"))
         writer: DataStreamWriter = state.writeStream.outputMode("update").option("checkpointLocation", f"{self.root}/checkpoint")
