@@ -120,6 +120,27 @@ def global_row_number(df: DataFrame, order: Sequence[Column | str], name: str) -
     )
 
 
+def order_statistics(df: DataFrame, keys: Sequence[str], value: str, ranks: Column) -> DataFrame:
+    """Per group, the values at given places of its ascending order.
+
+    ``ranks`` is an array of places from 1, computed from ``n``, the size of the group; a place
+    beyond it has no row.  Returns ``(*keys, n, rank, value)``.  All groups are sorted together
+    over all tasks, so a group may be of any size.
+    """
+    keys = list(keys)
+    numbered = global_row_number(df.select(*keys, value), [*keys, value], "_row")
+    groups = numbered.groupBy(*keys).agg(F.min("_row").alias("_start"), F.count(F.lit(1)).alias("n"))
+    wanted = groups.withColumn("rank", F.explode(ranks)).where("rank between 1 and n")
+    wanted = wanted.withColumn("_row", F.col("_start") + F.col("rank") - 1).drop("_start")
+    return wanted.join(numbered.select("_row", value), "_row").drop("_row")
+
+
+def group_median(df: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+    """``(*keys, n, name)``: the median of each group, the mean of the middle two for an even size."""
+    middle = F.array(F.expr("(n + 1) div 2"), F.expr("n div 2 + 1"))
+    return order_statistics(df, keys, value, middle).groupBy(*keys, "n").agg(F.avg(value).alias(name))
+
+
 def balanced_sum(terms: Sequence[Column]) -> Column:
     """Sum a long list of columns as a balanced tree to keep expression depth low."""
     terms = list(terms)

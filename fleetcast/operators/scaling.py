@@ -29,9 +29,9 @@ def fill_missing(column: str | Column, value: float = 0.0) -> Column:
 
 
 def column_moments(df: DataFrame, values: Sequence[Column], group: Sequence[str] = ()) -> DataFrame:
-    """Mean, population std and count of each value expression, per group, in long form.
+    """Mean, population std, count and smallest value of each value expression, per group, in long form.
 
-    Returns ``(*group, position, mean, std, n)`` with ``position`` the index of
+    Returns ``(*group, position, mean, std, n, lowest)`` with ``position`` the index of
     the expression in ``values``; NULL values are skipped.  Each row is turned
     into ``(position, value)`` pairs that one small aggregate groups by
     position: two aggregates per column in one wide row would generate code
@@ -45,7 +45,8 @@ def column_moments(df: DataFrame, values: Sequence[Column], group: Sequence[str]
     return (
         df.select(*group, pairs)
         .groupBy(*group, "position")
-        .agg(F.avg("_v").alias("mean"), F.stddev_pop("_v").alias("std"), F.count("_v").alias("n"))
+        .agg(F.avg("_v").alias("mean"), F.stddev_pop("_v").alias("std"), F.count("_v").alias("n"),
+             F.min("_v").alias("lowest"))
     )
 
 
