@@ -1,14 +1,18 @@
 """Delete stretches of text that repeat earlier ones, to the exact word.
 
 A word goes if it lies in a window of ``LEAST_WORDS`` words that occurs earlier, wherever
-lines begin and end.  Hashing the window at every word of a corpus would be costly, so
-texts are first cut into short units after words whose hash meets a condition.  Equal
-stretches are cut alike, so a window that holds a unit found nowhere else cannot repeat.
-Only the other windows are hashed.  Only DataFrame functions are used.
+lines begin and end.  Texts are winnowed: of every ``NEIGHBOURS`` neighbouring words the one
+with the smallest hash is selected, so that each window contains a selected run of
+``RUN_WORDS`` words, and equal windows select the same one.  Windows that select the same run
+lie side by side and form a range.
 
-Neither step joins rows to their copies: a unit that occurs once and the first window of
-its kind both come out of one aggregate with their places, and the rest of a text's
-windows are the repeats.
+* A range that occurs earlier as a whole goes as a whole.
+* A first range whose run no other range selects repeats nowhere, so it stays.
+* Only the windows of other first ranges are hashed one by one.
+
+No step joins rows to their copies: first ranges and first windows come out of aggregates
+with their places, and what is missing of a text's windows are the repeats.  Only
+DataFrame functions are used.
 
 Arrays are exploded with ``explode_outer`` and not filtered by what is computed from
 them: Spark would move such a filter, also one that it infers from ``explode``, below the
@@ -23,7 +27,9 @@ from pyspark.sql import functions as F
 from fleetcast.llm.storage import stored
 
 LEAST_WORDS = 50
-UNIT_WORDS = 10  #: expected words of a unit
+NEIGHBOURS = 32  #: a power of two
+RUN_WORDS = LEAST_WORDS - NEIGHBOURS + 1
+PLACE = (1 << 28) - 1  #: bits of a word's place; the others hold its hash
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -31,57 +37,69 @@ def _hashes(text: Column) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), lambda w: F.xxhash64(w))
 
 
-def _open_windows(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``ranges``, the first and last starts of runs of windows that may repeat.
+def _ranges(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``low`` and ``high``: first and last starts of windows that select the same run.
 
-    A unit spans the word that it is cut after, too, as only that word makes it begin there.
-    The end of a text counts as a unit that occurs once.
+    ``run`` and ``span`` are hashes of the run and of all words of the range.  One more range
+    marks the end of each text that has windows; it starts at their number.
     """
-    hashed = docs.where("doc_id is not null").select("doc_id", _hashes(F.col("text")).alias("words"))
-    places = F.sequence(F.lit(1), F.greatest(F.size("words"), F.lit(1)))
-    cuts = F.filter(places, lambda i: F.get("words", i - 1) % UNIT_WORDS == 0)
-    cut = hashed.select("doc_id", "words", cuts.alias("cuts"))
-
-    def unit(end: Column, k: Column) -> Column:
-        start = F.get("cuts", k)
-        return F.struct((start - 1).alias("start"), end.alias("end"), F.xxhash64(F.slice("words", start + 1, end - start)).alias("key"))
-
-    units = F.transform(F.slice("cuts", F.lit(2), F.size("cuts")), unit)
-    size = F.greatest(F.size("words"), F.lit(0))
-    ending = F.struct(size.alias("start"), (size + 1).alias("end"), F.xxhash64("doc_id", F.lit("end")).alias("key"))
-    listed = cut.select("doc_id", F.explode_outer(F.concat(units, F.array(ending))).alias("unit")).select("doc_id", "unit.*")
-    single = listed.where(F.col("end") - F.col("start") <= LEAST_WORDS).groupBy("key").agg(
-        F.min("doc_id").alias("doc_id"), F.min("start").alias("start"), F.min("end").alias("end"), F.count(F.lit(1)).alias("n")
-    )
-    walls = single.where("n = 1").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("walls"))
-    after = lambda k: F.when(k > 0, F.get("walls", k - 1)["start"] + 1).otherwise(0)
-    ranges = F.transform("walls", lambda x, k: F.struct(after(k).alias("low"), (x["end"] - 1 - LEAST_WORDS).alias("high")))
-    return walls.select("doc_id", F.filter(ranges, lambda r: r["low"] <= r["high"]).alias("ranges")).where("size(ranges) > 0")
-
-
-def _starts() -> Column:
-    return F.flatten(F.transform("ranges", lambda r: F.sequence(r["low"], r["high"])))
+    hashed = docs.select("doc_id", _hashes(F.col("text")).alias("words"))
+    least = hashed.withColumn("least", F.transform("words", lambda w, i: w.bitwiseAND(F.lit(~PLACE)).bitwiseOR(i)))
+    width = 1
+    while width < NEIGHBOURS:
+        least = least.withColumn("least", F.zip_with("least", F.slice("least", width + 1, PLACE), lambda a, b: F.least(a, b)))
+        width *= 2
+    count = F.greatest(F.size("words") - LEAST_WORDS + 1, F.lit(0))
+    picked = least.select("doc_id", "words", count.alias("count"), F.array_distinct(F.slice("least", F.lit(1), count)).alias("picked"))
+    place = lambda k: F.get("picked", k).bitwiseAND(F.lit(PLACE)).cast("int")
+
+    def low(k: Column) -> Column:
+        """A smaller word is selected once it comes near, a greater one when the last leaves."""
+        nearer = F.when(F.get("picked", k) < F.get("picked", k - 1), place(k) - NEIGHBOURS + 1).otherwise(place(k - 1) + 1)
+        return F.when(k == 0, F.lit(0)).otherwise(F.coalesce(nearer, F.col("count")))
+
+    def ranged(_: Column, k: Column) -> Column:
+        run = F.xxhash64(F.slice("words", place(k) + 1, RUN_WORDS))
+        span = F.xxhash64(F.slice("words", low(k) + 1, low(k + 1) - low(k) + LEAST_WORDS - 1))
+        return F.struct(low(k).alias("low"), (low(k + 1) - 1).alias("high"), run.alias("run"), span.alias("span"))
+
+    end = F.struct(F.col("count").alias("low"), F.col("count").alias("high"), F.xxhash64("doc_id", F.lit("run")).alias("run"), F.xxhash64("doc_id", F.lit("span")).alias("span"))
+    listed = F.concat(F.transform("picked", ranged), F.array(end))
+    return picked.select("doc_id", F.explode_outer(listed).alias("range")).select("doc_id", "range.*")
 
 
 def repeated_words(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``drop``, the ``start`` and ``end`` (exclusive) of stretches of words that repeat earlier ones.
 
     Earlier means a smaller ``doc_id``, or further up in the same text.  Needs ``doc_id``
-    without repeats; rows without an id take no part.
+    without repeats and nulls.
     """
-    ranges = stored(_open_windows(docs), "open-windows")
-    hashed = docs.select("doc_id", "text").join(ranges, "doc_id").select("doc_id", _hashes(F.col("text")).alias("words"), _starts().alias("starts"))
+    firsts = _ranges(docs).groupBy("span").agg(F.min(F.struct("doc_id", "low", "high", "run")).alias("first")).select("first.*")
+    alone = firsts.groupBy("run").agg(*[F.min(c).alias(c) for c in ("doc_id", "low", "high")], F.count(F.lit(1)).alias("n")).where("n = 1")
+    both = firsts.select("doc_id", "low", "high", F.lit(False).alias("alone")).union(alone.select("doc_id", "low", "high", F.lit(True)))
+    listed = lambda which: F.collect_list(F.when(which, F.struct("low", "high")))
+    texts = both.groupBy("doc_id").agg(listed(~F.col("alone")).alias("firsts"), listed(F.col("alone")).alias("kept"))
+    texts = stored(texts.select("doc_id", "kept", F.array_except("firsts", "kept").alias("open")), "first-ranges")
+
+    opened = texts.where("size(open) > 0").select("doc_id", "open")
+    starts = F.flatten(F.transform("open", lambda r: F.sequence(r["low"], r["high"])))
+    hashed = docs.select("doc_id", "text").join(opened, "doc_id").select("doc_id", _hashes(F.col("text")).alias("words"), starts.alias("starts"))
     window = lambda i: F.struct(i.alias("start"), F.xxhash64(F.slice("words", i + 1, LEAST_WORDS)).alias("key"))
     windows = hashed.select("doc_id", F.explode_outer(F.transform("starts", window)).alias("window")).select("doc_id", "window.*")
-    firsts = windows.groupBy("key").agg(F.min(F.struct("doc_id", "start")).alias("first")).select("first.*")
-    kept = firsts.groupBy("doc_id").agg(F.collect_list("start").alias("kept"))
-    again = F.array_except(_starts(), F.coalesce("kept", F.array().cast("array<int>")))
-    later = ranges.join(kept, "doc_id", "left").select("doc_id", again.alias("again")).where("size(again) > 0")
+    single = windows.groupBy("key").agg(F.min(F.struct("doc_id", "start")).alias("first")).select("first.*")
+    single = single.groupBy("doc_id").agg(F.collect_list(F.struct(F.col("start").alias("low"), F.col("start").alias("high"))).alias("single"))
+
+    # What lies between the ranges that stay repeats earlier text.
+    nothing = F.array().cast("array<struct<low:int,high:int>>")
+    kept = texts.join(single, "doc_id", "left").select("doc_id", F.sort_array(F.concat("kept", F.coalesce("single", nothing))).alias("kept"))
+    after = lambda k: F.when(k > 0, F.get("kept", k - 1)["high"] + 1).otherwise(0)
+    between = F.transform("kept", lambda r, k: F.struct(after(k).alias("low"), (r["low"] - 1).alias("high")))
+    again = kept.select("doc_id", F.filter(between, lambda r: r["low"] <= r["high"]).alias("again")).where("size(again) > 0")
     # Windows that overlap or touch make one stretch.
-    opens = F.filter("again", lambda i, k: (k == 0) | (i - F.get("again", k - 1) > LEAST_WORDS))
-    closes = F.filter("again", lambda i, k: F.coalesce(F.get("again", k + 1) - i > LEAST_WORDS, F.lit(True)))
-    drop = F.zip_with(opens, closes, lambda a, b: F.struct(a.alias("start"), (b + LEAST_WORDS).alias("end")))
-    return later.select("doc_id", drop.alias("drop"))
+    opens = F.filter("again", lambda r, k: (k == 0) | (r["low"] - F.get("again", k - 1)["high"] > LEAST_WORDS))
+    closes = F.filter("again", lambda r, k: F.coalesce(F.get("again", k + 1)["low"] - r["high"] > LEAST_WORDS, F.lit(True)))
+    drop = F.zip_with(opens, closes, lambda a, b: F.struct(a["low"].alias("start"), (b["high"] + LEAST_WORDS).alias("end")))
+    return again.select("doc_id", drop.alias("drop"))
 
 
 def _seam(before: Column, after: Column) -> Column:
@@ -96,9 +114,13 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
 
     Returns ``doc_id``, ``text`` and ``n_dropped``, the number of lines that lost words.
     Lines without any words left go as a whole.  A missing text stays missing, a text all
-    of whose words go becomes empty.
+    of whose words go becomes empty.  Rows without an id stay as they are.
     """
-    joined = docs.select("doc_id", "text").join(repeated_words(docs), "doc_id", "left")
+    texts = docs.select("doc_id", "text")
+    # Both joins with the texts read them alike, so they share one shuffle.
+    named = texts.where("doc_id is not null")
+    joined = named.join(repeated_words(named), "doc_id", "left")
+    joined = joined.unionByName(texts.where("doc_id is null").withColumn("drop", F.lit(None).cast(joined.schema["drop"].dataType)))
     # Line ends around the text make its first and last lines like all others.
     framed = F.when(F.col("drop").isNotNull(), F.concat(F.lit("\n"), "text", F.lit("\n")))
     split = joined.select("*", F.regexp_extract_all(framed, F.lit(WORD), F.lit(0)).alias("words"), F.split(framed, WORD).alias("gaps"))
