@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,9 +45,10 @@ def _with_distances(df: DataFrame, divisors: dict[str, Point], centres: dict[str
     """
     most = max([1, *(len(own) for own in centres.values())])
     fields = ["_scale", *(f"_centre{k}" for k in range(most))]
-    rows = [(s, divisors[s], *own, *[None] * (most - len(own))) for s, own in centres.items()]
-    schema = ", ".join(["subset string", *(f"{f} array<double>" for f in fields)])
-    joined = df.join(F.broadcast(df.sparkSession.createDataFrame(rows, schema)), "subset", "left")
+    points = [[divisors[s], *own, *[None] * (most - len(own))] for s, own in centres.items()]
+    columns = [pa.array([p[k] for p in points], pa.list_(pa.float64())) for k in range(most + 1)]
+    table = pa.table([pa.array(list(centres), pa.string()), *columns], names=["subset", *fields])
+    joined = df.join(F.broadcast(df.sparkSession.createDataFrame(table)), "subset", "left")
 
     def distance(k: int) -> Column:
         a, b, c = [(F.col(c) / F.col("_scale")[i] - F.col(f"_centre{k}")[i]) ** 2 for i, c in enumerate(SETTINGS)]
