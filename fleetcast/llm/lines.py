@@ -14,8 +14,8 @@ No step joins rows to their copies: first ranges and first windows come out of a
 with their places, and what is missing of a text's windows are the repeats.  Only
 DataFrame functions are used.
 
-Arrays are exploded with ``explode_outer`` and not filtered by what is computed from
-them: Spark would move such a filter, also one that it infers from ``explode``, below the
+Arrays are exploded with ``explode_outer``, and rows are not filtered by what is computed
+from arrays: Spark would move such a filter, also one that it infers from ``explode``, below the
 columns that lambdas look into, and compute those anew for every element.
 """
 
@@ -71,7 +71,7 @@ def _ranges(docs: DataFrame) -> DataFrame:
 def repeated_words(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``drop``, the ``start`` and ``end`` (exclusive) of stretches of words that repeat earlier ones.
 
-    Earlier means a smaller ``doc_id``, or further up in the same text.  Needs ``doc_id``
+    ``drop`` is null for texts without repeats; texts without any window have no row.  Earlier means a smaller ``doc_id``, or further up in the same text.  Needs ``doc_id``
     without repeats and nulls.
     """
     firsts = _ranges(docs).groupBy("span").agg(F.min(F.struct("doc_id", "low", "high", "run")).alias("first")).select("first.*")
@@ -94,12 +94,12 @@ def repeated_words(docs: DataFrame) -> DataFrame:
     kept = texts.join(single, "doc_id", "left").select("doc_id", F.sort_array(F.concat("kept", F.coalesce("single", nothing))).alias("kept"))
     after = lambda k: F.when(k > 0, F.get("kept", k - 1)["high"] + 1).otherwise(0)
     between = F.transform("kept", lambda r, k: F.struct(after(k).alias("low"), (r["low"] - 1).alias("high")))
-    again = kept.select("doc_id", F.filter(between, lambda r: r["low"] <= r["high"]).alias("again")).where("size(again) > 0")
+    again = kept.select("doc_id", F.filter(between, lambda r: r["low"] <= r["high"]).alias("again"))
     # Windows that overlap or touch make one stretch.
     opens = F.filter("again", lambda r, k: (k == 0) | (r["low"] - F.get("again", k - 1)["high"] > LEAST_WORDS))
     closes = F.filter("again", lambda r, k: F.coalesce(F.get("again", k + 1)["low"] - r["high"] > LEAST_WORDS, F.lit(True)))
     drop = F.zip_with(opens, closes, lambda a, b: F.struct(a["low"].alias("start"), (b["high"] + LEAST_WORDS).alias("end")))
-    return again.select("doc_id", drop.alias("drop"))
+    return again.select("doc_id", F.when(F.size("again") > 0, drop).alias("drop"))
 
 
 def _seam(before: Column, after: Column) -> Column:
