@@ -167,6 +167,17 @@ def test_verbatim_items_of_a_full_block_are_found(spark):
     assert found >= {(k, k) for k in range(len(items))}
 
 
+def test_verbatim_items_of_any_length_are_found(spark):
+    lengths = [4, 5, 6, 8, 11, 12, 15, 40, 64, 65, 100, 300, 500, 1000]
+    items = [_prose(f"item {n} {k}", n) for n in lengths for k in range(5)]
+    benchmark = spark.createDataFrame(list(enumerate([*items, "one two", "three"])), "item_id long, text string")
+    texts = [f"{_prose(f'before {k}', 20 + k % 37)} {t.upper()} {_prose(f'after {k}', 45)}" for k, t in enumerate(items)]
+    scattered = " ".join(f"{w} {_prose(w, 1)}" for w in items[0].split())  # all words of a short item, but not together
+    texts += [f"one two three {_prose('clean', 300)}", scattered]
+    found = decontaminate.contaminated(_docs(spark, [(k, t, "s") for k, t in enumerate(texts)]), benchmark).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(k, k) for k in range(len(items))]
+
+
 def test_words_that_share_a_slot_are_all_found():
     words = np.array([5, 6, 5 + (1 << 30), 1 << 50, (1 << 50) + 1, (1 << 64) - 1], np.uint64)
     vocabulary = decontaminate.Vocabulary([words])
