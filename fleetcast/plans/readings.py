@@ -25,7 +25,9 @@ from fleetcast.operators.health import (
 )
 from fleetcast.session import fresh_output_dir
 from fleetcast.sources.feed import ARRIVAL, curated_readings, latest_readings as latest_op, read_feed
-from fleetcast.streaming.jobs import readings_table
+from fleetcast.streaming.feed import FEED_SCHEMA
+from fleetcast.streaming.jobs import readings_path
+from fleetcast.streaming.store import BATCH, append_batch, last_batch, read_batches
 
 KEY = ["subset", "split", "unit", "cycle"]
 
@@ -46,15 +48,14 @@ def latest_feed_readings(spark: SparkSession, data_dir: str, table_dir: str | No
     arrived after those it has are read; a newer arrival replaces the stored
     row, an older one never does, and a rerun without new arrivals changes nothing.
     """
-    table = readings_table(spark, table_dir or fresh_output_dir(spark, "latest_readings"))
-    done = table.last_mark()
+    path = readings_path(table_dir or fresh_output_dir(spark, "latest_readings"))
+    stored = read_batches(spark, path, FEED_SCHEMA)
+    done = stored.agg(F.max(ARRIVAL)).first()[0]
     arrivals = read_feed(spark, data_dir)
     if done is not None:
         arrivals = arrivals.where(F.col(ARRIVAL) > F.lit(done))
-    newest = arrivals.agg(F.max(ARRIVAL)).first()[0]
-    if newest is not None:
-        table.append(latest_op(arrivals), table.last_batch() + 1, newest)
-    return latest_op(table.rows().drop("_batch"))
+    append_batch(latest_op(arrivals), path, last_batch(stored) + 1, FEED_SCHEMA)
+    return latest_op(read_batches(spark, path, FEED_SCHEMA).drop(BATCH))
 
 
 def rul_label(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,9 @@ correction changes an engine's remaining life, baseline and health on every
 row, so touched engines are recomputed whole and stored as a new version;
 untouched engines keep their stored rows.
 
-The position is committed together with the recomputed extract, after it is
-written.  A run that stops half-way is simply repeated by the next run: its
-readings are appended again (identical arrivals collapse when read) and its
-extract version is written again under a new, committed batch.
+How far a run came is noted after its extract is written.  A run that stops
+half-way is simply repeated by the next one under the same batch: what it
+appends again counts once.
 """
 
 from __future__ import annotations
@@ -19,18 +18,18 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, TimestampType
 
 from fleetcast.functions.channels import ENGINE
-from fleetcast.operators.blocks import attach_engine_stats, with_blocks
 from fleetcast.plans.extract import dashboard_metrics
 from fleetcast.session import fresh_output_dir
 from fleetcast.sources.feed import latest_blocked, read_feed
-from fleetcast.streaming.jobs import latest_version, readings_table
-from fleetcast.streaming.store import VersionedTable
+from fleetcast.streaming.feed import FEED_SCHEMA
+from fleetcast.streaming.jobs import current_readings, latest_version, readings_path
+from fleetcast.streaming.store import append_batch, last_batch, read_batches
 
-
-def _extract_table(spark: SparkSession, root: str, schema) -> VersionedTable:
-    return VersionedTable(spark, f"{root.rstrip('/')}/extract", schema).ensure()
+# How far each increment has read the feed.
+STEP_SCHEMA = StructType([StructField("until", TimestampType())])
 
 
 def _extract_schema(spark: SparkSession, data_dir: str):
@@ -41,9 +40,9 @@ def _extract_schema(spark: SparkSession, data_dir: str):
 def refresh_dashboard(spark: SparkSession, data_dir: str, root: str, until: datetime | None = None) -> int:
     """Process feed arrivals after the stored position (up to ``until``); return rows added."""
     schema = _extract_schema(spark, data_dir)
-    readings = readings_table(spark, root, "dashboard")
-    extract = _extract_table(spark, root, schema)
-    done = extract.last_mark()
+    base = root.rstrip("/")
+    steps = read_batches(spark, f"{base}/steps", STEP_SCHEMA)
+    done = steps.agg(F.max("until")).first()[0]
     arrivals = read_feed(spark, data_dir, split="train")
     if done is not None:
         arrivals = arrivals.filter(F.col("ingested_at") > F.lit(done))
@@ -52,18 +51,17 @@ def refresh_dashboard(spark: SparkSession, data_dir: str, root: str, until: date
     summary = arrivals.agg(F.max("ingested_at").alias("mark"), F.count(F.lit(1)).alias("rows")).first()
     if not summary["rows"]:
         return 0
-    batch = max(readings.last_batch(), extract.last_batch()) + 1
-    readings.append(arrivals, batch)
-    touched = arrivals.select(*ENGINE).distinct()
-    current = attach_engine_stats(with_blocks(readings.rows().drop("_batch")), touched, ENGINE, "inner")
-    extract.append(dashboard_metrics(latest_blocked(current)), batch, summary["mark"])
+    batch = last_batch(steps) + 1
+    append_batch(arrivals, readings_path(base, "dashboard"), batch, FEED_SCHEMA)
+    append_batch(dashboard_metrics(current_readings(spark, base, "dashboard", arrivals)), f"{base}/extract", batch, schema)
+    append_batch(spark.createDataFrame([(summary["mark"],)], STEP_SCHEMA), f"{base}/steps", batch, STEP_SCHEMA)
     return int(summary["rows"])
 
 
 def read_dashboard(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     """The stored extract: for every engine, the rows of its latest recomputation."""
     schema = _extract_schema(spark, data_dir)
-    rows = _extract_table(spark, root, schema).rows()
+    rows = read_batches(spark, f"{root.rstrip('/')}/extract", schema, [*ENGINE, "cycle"])
     return latest_version(rows, ENGINE).select(*schema.fieldNames())
 
 
