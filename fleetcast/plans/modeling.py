@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from fleetcast.functions.channels import CHANNELS, ENGINE, model_feature_names, rolling_feature_names
 from fleetcast.operators.blocks import DEFAULT_BLOCK_CYCLES
+from fleetcast.operators.crossval import with_group_predictions
 from fleetcast.operators.health import add_life_metrics, drop_blocks
 from fleetcast.operators.ridge import RidgeModel, fit_ridge, prediction
 from fleetcast.operators.rolling import add_rolling_features
@@ -230,6 +231,29 @@ def predict_rul(spark: SparkSession, data_dir: str) -> DataFrame:
     return _all_model_predictions(readings, models, [], laid_out=True)
 
 
+def score_with_model_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the newest model that existed when a reading arrived predicts for it.
+
+    For audits of past decisions.  Among models trained at the same time the greatest id
+    counts; a reading that arrived before any model has NULL ``model_id`` and ``pred_rul``.
+    Each reading finds its model in the short list of training times, without a join, and
+    rolling features are computed once per distinct window.
+    """
+    models = deployed_models(spark, data_dir)
+    trained = read_table(spark, data_dir, "deployed_models").groupBy("model_id").agg(F.max(F.unix_micros("trained_at")).alias("at")).collect()
+    since = F.array(*[F.struct(F.lit(r["at"]).alias("at"), F.lit(r["model_id"]).cast("long").alias("id")) for r in trained])
+    in_force = F.array_max(F.filter(since, lambda m: m["at"] <= F.unix_micros(F.col("ingested_at"))))["id"]
+    readings = curated_readings(spark, data_dir, positions=True).withColumn("model_id", in_force)
+    columns = [*KEY, "ingested_at", "model_id"]
+    out = readings.where("model_id is null").select(*columns, F.lit(None).cast("double").alias("pred_rul"))
+    for window in sorted({m.rolling_window for m in models.values()}):
+        own = {i: [m] for i, m in models.items() if m.rolling_window == window}
+        features = add_rolling_features(readings, window, laid_out=True).where(F.col("model_id").isin(list(own)))
+        scored = with_group_predictions(features, own, "_predictions", "model_id")
+        out = out.unionByName(scored.select(*columns, F.col("_predictions")[0].alias("pred_rul")))
+    return out
+
+
 def model_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per deployed model and subset: how far its predictions are from the true remaining life.
 
@@ -421,6 +445,7 @@ __all__ = [
     "predict_rul",
     "ridge_fit",
     "rolling_features",
+    "score_with_model_in_force",
     "split_standardize",
     "text_training_frame",
     "train_and_score",

@@ -15,8 +15,8 @@ from fleetcast.operators.crossval import (
     leave_one_out_models,
     merged,
     ridge_from_moments,
-    with_fold_predictions,
     with_folds,
+    with_group_predictions,
 )
 from fleetcast.operators.health import add_life_metrics
 from fleetcast.operators.rolling import add_rolling_features
@@ -49,7 +49,7 @@ def tune_ridge_model(spark: SparkSession, data_dir: str, subset: str = "FD001",
         features = model_feature_names(window)
         frame = add_rolling_features(readings, window).persist(StorageLevel.MEMORY_AND_DISK)
         moments[window] = fold_moments(frame, features)
-        predicted = with_fold_predictions(frame, leave_one_out_models(moments[window], features, l2, window))
+        predicted = with_group_predictions(frame, leave_one_out_models(moments[window], features, l2, window))
         each = predicted.select("unit", "rul", F.posexplode("predictions").alias("setting", "prediction"))
         error = F.sqrt(F.avg((F.col("prediction") - F.col("rul")) ** 2))
         errors = each.groupBy("unit", "setting").agg(error.alias("rmse"))
@@ -82,7 +82,7 @@ def rul_prediction_intervals(spark: SparkSession, data_dir: str, subset: str = "
     frame = add_rolling_features(_folded_readings(spark, data_dir, subset, folds), window)
     frame = frame.persist(StorageLevel.MEMORY_AND_DISK)
     moments = fold_moments(frame, features)
-    predicted = with_fold_predictions(frame, leave_one_out_models(moments, features, [l2], window))
+    predicted = with_group_predictions(frame, leave_one_out_models(moments, features, [l2], window))
     away = predicted.select(*ENGINE, F.abs(F.col("predictions")[0] - F.col("rul")).alias("away"))
     share = F.greatest(F.ceil(F.round(F.col("n") * coverage, 9)), F.lit(1))
     engines = order_statistics(away, ENGINE, "away", F.array(share)).select(F.lit(0).alias("all"), "away")

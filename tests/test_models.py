@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -247,3 +248,20 @@ def test_prediction_requires_features(spark):
     model = RidgeModel(["a"], np.array([1.0]), np.array([0.0]), np.array([1.0]), 0.0, 1.0, 5)
     with pytest.raises(ValueError):
         prediction(model, spark.createDataFrame([(1.0,)], "b double"))
+
+
+def test_readings_get_the_newest_model_of_their_time(spark, sf_tiny):
+    models = spark.read.parquet(f"{sf_tiny}/deployed_models.parquet").select("model_id", "trained_at").distinct().toPandas()
+    got = modeling.score_with_model_in_force(spark, sf_tiny).toPandas()
+    key = ["subset", "split", "unit", "cycle"]
+    known = [modeling.fleet_batch_score(spark, sf_tiny, int(i), "test").toPandas().assign(model_id=i) for i in models["model_id"]]
+    known = pd.concat(known).set_index([*key, "model_id"])["pred_rul"]
+    assert not got.duplicated(key).any() and got["model_id"].nunique() > 1
+    for r in got.itertuples():
+        before = models[models["trained_at"] <= r.ingested_at].sort_values(["trained_at", "model_id"])
+        if before.empty:
+            assert pd.isna(r.model_id) and pd.isna(r.pred_rul)
+        else:
+            assert r.model_id == before["model_id"].iloc[-1]
+            if r.split == "test":
+                assert r.pred_rul == pytest.approx(known[r.subset, r.split, r.unit, r.cycle, r.model_id], rel=1e-9)
