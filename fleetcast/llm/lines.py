@@ -11,30 +11,40 @@ lie side by side and form a range.
 * Only the windows of other first ranges are hashed one by one.
 
 No step joins rows to their copies: first ranges and first windows come out of aggregates
-with their places, and what is missing of a text's windows are the repeats.  Only
-DataFrame functions are used.
+with their places, and what is missing of a text's windows are the repeats.  Words are
+hashed and winnowed in numpy, a few hundred texts at a time; all else is DataFrame functions.
 
-Arrays are exploded with ``explode_outer``, and rows are not filtered by what is computed
-from arrays: Spark would move such a filter, also one that it infers from ``explode``, below the
-columns that lambdas look into, and compute those anew for every element.
+Rows are not filtered by what is computed from arrays: Spark would move such a filter below
+the columns that lambdas look into, and compute those anew for every element.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetcast.llm.batches import arrow_schema
 from fleetcast.llm.storage import stored
+from fleetcast.llm.words import UNSPACED, RunHashes, hash_words, mix
 
 LEAST_WORDS = 50
 NEIGHBOURS = 32  #: a power of two
 RUN_WORDS = LEAST_WORDS - NEIGHBOURS + 1
-PLACE = (1 << 28) - 1  #: bits of a word's place; the others hold its hash
+PLACE = np.uint64((1 << 28) - 1)  #: bits of a word's place; the others hold its hash
+SLAB_TEXTS = 500  #: texts hashed at a time
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def _hashes(text: Column) -> Column:
-    return F.transform(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), lambda w: F.xxhash64(w))
+def _slabs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Parts of the batches with the hashes of all their words and each text's first word."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, SLAB_TEXTS):
+            part = batch.slice(at, SLAB_TEXTS)
+            yield part, *hash_words(part.column("text").to_pylist(), UNSPACED, fold_case=False)
 
 
 def _ranges(docs: DataFrame) -> DataFrame:
@@ -43,29 +53,54 @@ def _ranges(docs: DataFrame) -> DataFrame:
     ``run`` and ``span`` are hashes of the run and of all words of the range.  One more range
     marks the end of each text that has windows; it starts at their number.
     """
-    hashed = docs.select("doc_id", _hashes(F.col("text")).alias("words"))
-    least = hashed.withColumn("least", F.transform("words", lambda w, i: w.bitwiseAND(F.lit(~PLACE)).bitwiseOR(i)))
-    width = 1
-    while width < NEIGHBOURS:
-        least = least.withColumn("least", F.zip_with("least", F.slice("least", width + 1, PLACE), lambda a, b: F.least(a, b)))
-        width *= 2
-    count = F.greatest(F.size("words") - LEAST_WORDS + 1, F.lit(0))
-    picked = least.select("doc_id", "words", count.alias("count"), F.array_distinct(F.slice("least", F.lit(1), count)).alias("picked"))
-    place = lambda k: F.get("picked", k).bitwiseAND(F.lit(PLACE)).cast("int")
-
-    def low(k: Column) -> Column:
-        """A smaller word is selected once it comes near, a greater one when the last leaves."""
-        nearer = F.when(F.get("picked", k) < F.get("picked", k - 1), place(k) - NEIGHBOURS + 1).otherwise(place(k - 1) + 1)
-        return F.when(k == 0, F.lit(0)).otherwise(F.coalesce(nearer, F.col("count")))
-
-    def ranged(_: Column, k: Column) -> Column:
-        run = F.xxhash64(F.slice("words", place(k) + 1, RUN_WORDS))
-        span = F.xxhash64(F.slice("words", low(k) + 1, low(k + 1) - low(k) + LEAST_WORDS - 1))
-        return F.struct(low(k).alias("low"), (low(k + 1) - 1).alias("high"), run.alias("run"), span.alias("span"))
-
-    end = F.struct(F.col("count").alias("low"), F.col("count").alias("high"), F.xxhash64("doc_id", F.lit("run")).alias("run"), F.xxhash64("doc_id", F.lit("span")).alias("span"))
-    listed = F.concat(F.transform("picked", ranged), F.array(end))
-    return picked.select("doc_id", F.explode_outer(listed).alias("range")).select("doc_id", "range.*")
+    ddl = "doc_id long, low int, high int, run long, span long"
+    schema = arrow_schema(ddl)
+
+    def winnow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, words, at in _slabs(batches):
+            ids = part.column("doc_id").to_numpy()
+            counts = np.maximum(np.diff(at) - LEAST_WORDS + 1, 0)
+            least = words & ~PLACE | np.arange(len(words), dtype=np.uint64)
+            width = 1
+            while width < NEIGHBOURS:
+                least[:-width] = np.minimum(least[:-width], least[width:])
+                width *= 2
+            starts = np.repeat(at[:-1] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+            picked = least[starts]
+            # Starts of different texts are never neighbours, as texts end with starts of no window.
+            first = np.flatnonzero(np.append(True, (picked[1:] != picked[:-1]) | (np.diff(starts) != 1))[: len(starts)])
+            low, high = starts[first], starts[np.append(first[1:], len(starts))[: len(first)] - 1]
+            place, hashes = (picked[first] & PLACE).astype(np.int64), RunHashes(words)
+            text = np.searchsorted(at, low, side="right") - 1
+            ending = np.flatnonzero(counts)
+            own = mix(ids[ending].astype(np.int64).view(np.uint64)).view(np.int64)  # another one for each text
+            columns = [
+                np.append(ids[text], ids[ending]), np.append(low - at[text], counts[ending]), np.append(high - at[text], counts[ending]),
+                np.append(hashes.of(place, place + RUN_WORDS), own), np.append(hashes.of(low, high + LEAST_WORDS), own),
+            ]
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type, safe=False) for c, f in zip(columns, schema, strict=True)], schema=schema)
+
+    return docs.select("doc_id", "text").mapInArrow(winnow, ddl)
+
+
+def _windows(texts: DataFrame) -> DataFrame:
+    """``doc_id``, ``start`` and ``key``, a hash of its words, of the windows that start in the ranges ``open``."""
+    ddl = "doc_id long, start int, key long"
+    schema = arrow_schema(ddl)
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, words, at in _slabs(batches):
+            ranges = part.column("open")
+            text = np.repeat(np.arange(part.num_rows), ranges.value_lengths().to_numpy())
+            low, high = (ranges.flatten().field(k).to_numpy().astype(np.int64) for k in (0, 1))
+            counts = high - low + 1
+            start = np.repeat(low - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+            text = np.repeat(text, counts)
+            place = at[text] + start
+            columns = [part.column("doc_id").to_numpy()[text], start, RunHashes(words).of(place, place + LEAST_WORDS)]
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type, safe=False) for c, f in zip(columns, schema, strict=True)], schema=schema)
+
+    return texts.select("doc_id", "text", "open").mapInArrow(hashed, ddl)
 
 
 def repeated_words(docs: DataFrame) -> DataFrame:
@@ -82,10 +117,7 @@ def repeated_words(docs: DataFrame) -> DataFrame:
     texts = stored(texts.select("doc_id", "kept", F.array_except("firsts", "kept").alias("open")), "first-ranges")
 
     opened = texts.where("size(open) > 0").select("doc_id", "open")
-    starts = F.flatten(F.transform("open", lambda r: F.sequence(r["low"], r["high"])))
-    hashed = docs.select("doc_id", "text").join(opened, "doc_id").select("doc_id", _hashes(F.col("text")).alias("words"), starts.alias("starts"))
-    window = lambda i: F.struct(i.alias("start"), F.xxhash64(F.slice("words", i + 1, LEAST_WORDS)).alias("key"))
-    windows = hashed.select("doc_id", F.explode_outer(F.transform("starts", window)).alias("window")).select("doc_id", "window.*")
+    windows = _windows(docs.select("doc_id", "text").join(opened, "doc_id"))
     single = windows.groupBy("key").agg(F.min(F.struct("doc_id", "start")).alias("first")).select("first.*")
     single = single.groupBy("doc_id").agg(F.collect_list(F.struct(F.col("start").alias("low"), F.col("start").alias("high"))).alias("single"))
 
