@@ -111,10 +111,13 @@ def repeated_words(docs: DataFrame) -> DataFrame:
     """
     firsts = _ranges(docs).groupBy("span").agg(F.min(F.struct("doc_id", "low", "high", "run")).alias("first")).select("first.*")
     alone = firsts.groupBy("run").agg(*[F.min(c).alias(c) for c in ("doc_id", "low", "high")], F.count(F.lit(1)).alias("n")).where("n = 1")
-    both = firsts.select("doc_id", "low", "high", F.lit(False).alias("alone")).union(alone.select("doc_id", "low", "high", F.lit(True)))
-    listed = lambda which: F.collect_list(F.when(which, F.struct("low", "high")))
+    # A range as one number: arrays of numbers are compared by hash.
+    code = (F.col("low").cast("long") * (1 << 32) + F.col("high")).alias("code")
+    both = firsts.select("doc_id", code, F.lit(False).alias("alone")).union(alone.select("doc_id", code, F.lit(True)))
+    listed = lambda which: F.collect_list(F.when(which, F.col("code")))
     texts = both.groupBy("doc_id").agg(listed(~F.col("alone")).alias("firsts"), listed(F.col("alone")).alias("kept"))
-    texts = stored(texts.select("doc_id", "kept", F.array_except("firsts", "kept").alias("open")), "first-ranges")
+    ranges = lambda codes: F.transform(codes, lambda c: F.struct(F.shiftright(c, 32).cast("int").alias("low"), c.bitwiseAND(F.lit((1 << 32) - 1)).cast("int").alias("high")))
+    texts = stored(texts.select("doc_id", ranges("kept").alias("kept"), ranges(F.array_except("firsts", "kept")).alias("open")), "first-ranges")
 
     opened = texts.where("size(open) > 0").select("doc_id", "open")
     windows = _windows(docs.select("doc_id", "text").join(opened, "doc_id"))
