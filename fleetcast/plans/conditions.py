@@ -24,7 +24,7 @@ KEY = ["subset", "split", "unit", "cycle"]
 LEAST_VARIANCE = 1e-12
 
 
-def _normalized(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
+def normalized_readings(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
     """Readings with ``condition`` and standardised sensors, laid out in blocks; stores the conditions."""
     readings = curated_readings(spark, data_dir)
     conditions = find_conditions(readings, condition_counts(spark, data_dir))
@@ -47,7 +47,7 @@ def condition_normalized_readings(spark: SparkSession, data_dir: str, out_dir: s
     statistics.
     """
     target = out_dir or fresh_output_dir(spark, "condition_normalized_readings")
-    return _normalized(spark, data_dir, target).select(*KEY, CONDITION, *SENSORS)
+    return normalized_readings(spark, data_dir, target).select(*KEY, CONDITION, *SENSORS)
 
 
 def scatter_axes(deltas: DataFrame) -> dict[str, np.ndarray]:
@@ -67,7 +67,7 @@ def scatter_axes(deltas: DataFrame) -> dict[str, np.ndarray]:
 
 
 def _drift(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
-    readings = _normalized(spark, data_dir, f"{target}/normalized")
+    readings = normalized_readings(spark, data_dir, f"{target}/normalized")
     start = early_life_baseline(readings, channels=SENSORS)
     deltas = attach_engine_stats(readings, start, ENGINE).withColumns({c: F.col(c) - F.col(baseline_name(c)) for c in SENSORS})
     healthy = (F.col("split") == "train") & (F.col("cycle") <= DEFAULT_BASELINE_CYCLES)

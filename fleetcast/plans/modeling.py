@@ -58,9 +58,9 @@ def rolling_features(spark: SparkSession, data_dir: str, window: int = 5,
     return drop_blocks(out).select(*KEY, *rolling_feature_names(window))
 
 
-def fleet_training_frame(spark: SparkSession, data_dir: str, subset: str = "FD001", window: int = 5,
+def fleet_training_frame(spark: SparkSession, data_dir: str, subset: str | None = "FD001", window: int = 5,
                          block_cycles: int = DEFAULT_BLOCK_CYCLES) -> DataFrame:
-    """Training engines of ``subset``: current readings, ``rul`` and rolling features."""
+    """Training engines of ``subset`` (None: of all): current readings, ``rul`` and rolling features."""
     readings = curated_readings(spark, data_dir, split="train", subset=subset, block_cycles=block_cycles,
                                 positions=True)
     labelled = add_life_metrics(readings, drift=False, block_cycles=block_cycles).drop("health_rul")
