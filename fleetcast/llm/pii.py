@@ -5,17 +5,22 @@ normalised view of it: small transducers fold look-alike characters, turn spelle
 digits into digits and undo "at" and "dot" disguises, while every character of the
 view remembers which source characters it stands for.  Spans found in the view are
 mapped back, so all spans refer to the original text.
+
+"john at example.com" is an address and "works at example.com" is not.  The documents
+themselves tell the two apart: "works" stands before "at" more often without a host after it.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+import zlib
 from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fleetcast.llm.batches import map_texts
 
@@ -95,6 +100,11 @@ _ENDINGS = ("com", "org", "net", "edu", "gov", "info", "biz", "io", "co", "uk",
 #: Every disguise that the view undoes; a bare "at" is one only before a host.
 _HINT = re.compile(r"[\[({<] ?(?:dot|at|[.@]) ?[\])}>]| dot | at [a-z0-9-]++\.[a-z0-9-]", re.IGNORECASE)
 
+#: A word, " at " and the start of a host if one follows, as a JVM pattern for lower-case text.
+_BEFORE_AT = r"(?<![a-z0-9._%+-])[a-z0-9._%+-]++ at (?:[a-z0-9-]++\.[a-z0-9-])?"
+#: Words are told apart by a checksum modulo this number, which bounds what tasks are sent.
+WORD_SLOTS = 1 << 20
+
 
 class View:
     """A rewritten text whose characters know their source characters."""
@@ -131,15 +141,31 @@ def _digits(m: re.Match) -> list[tuple[int, int, str]]:
     return out
 
 
-def _address(a: re.Match) -> list[tuple[int, int, str]]:
+def _slot(word: str) -> int:
+    return zlib.crc32(word.lower().encode()) % WORD_SLOTS
+
+
+def prose_words(docs: DataFrame) -> frozenset[int]:
+    """Slots of the words that stand before "at" more often in prose than before a host, over all texts."""
+    found = docs.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(_BEFORE_AT), F.lit(0))).alias("found"))
+    slot = F.crc32(F.substring_index("found", " at ", 1).cast("binary")) % WORD_SLOTS
+    uses = found.groupBy(slot.alias("slot")).agg(F.count_if(F.col("found").endswith(" at ")).alias("prose"), F.count(F.lit(1)).alias("all"))
+    return frozenset(r["slot"] for r in uses.where("prose < all and 2 * prose > all").select("slot").collect())  # at most WORD_SLOTS
+
+
+def _address(a: re.Match, prose: frozenset[int]) -> list[tuple[int, int, str]]:
     """Edits that write a disguised address plainly; none for prose that only reads like one."""
-    if " at " in a[0].lower() and not a[0].lower().endswith(_ENDINGS):
-        return []
-    return [(a.start() + m.start(), a.start() + m.end(), "." if m["dot"] else "@") for m in _DOT_OR_AT.finditer(a[0])]
+    disguises = list(_DOT_OR_AT.finditer(a[0]))
+    if " at " in a[0].lower():
+        name, host = a[0][: disguises[0].start()], a[0][disguises[0].end() :].lower()
+        only_at = len(disguises) == 1
+        if not host.endswith(_ENDINGS) or only_at and (host.startswith("www.") or _slot(name) in prose):
+            return []
+    return [(a.start() + m.start(), a.start() + m.end(), "." if m["dot"] else "@") for m in disguises]
 
 
-def disguised_spans(text: str) -> list[Span]:
-    """Spans of identifiers that only show in the normalised view of ``text``."""
+def disguised_spans(text: str, prose: frozenset[int] = frozenset()) -> list[Span]:
+    """Spans of identifiers that only show in the normalised view of ``text``; ``prose`` as for :func:`find_spans`."""
     folded = not text.isascii() and bool(_FOLDED.search(text) or _INVISIBLE.search(text))
     if not (folded or _HINT.search(text) or _SPELLED.search(text)):
         return []
@@ -147,7 +173,7 @@ def disguised_spans(text: str) -> list[Span]:
     view.rewrite([(*m.span(), "") for m in _INVISIBLE.finditer(view.text)])
     view.rewrite([edit for m in _SPELLED.finditer(view.text) for edit in _digits(m)])
     view.rewrite([(a.start() + m.start(), a.start() + m.end(), ".") for a in _DOTTED.finditer(view.text) for m in _DOT_OR_AT.finditer(a[0])])
-    view.rewrite([edit for a in _ADDRESS.finditer(view.text) if a["host"] for edit in _address(a)])
+    view.rewrite([edit for a in _ADDRESS.finditer(view.text) if a["host"] for edit in _address(a, prose)])
     return [(k, int(view.starts[s]), int(view.ends[e - 1])) for k, s, e in plain_spans(view.text)]
 
 
@@ -157,10 +183,13 @@ def _touches(taken: list[tuple[int, int]], span: Span) -> bool:
     return before > 0 and taken[before - 1][1] > span[1]
 
 
-def find_spans(text: str | None) -> tuple[list[Span], list[Span]]:
-    """Plain spans, and all spans: the plain ones and disguised ones that touch none of their kind."""
+def find_spans(text: str | None, prose: frozenset[int] = frozenset()) -> tuple[list[Span], list[Span]]:
+    """Plain spans, and all spans: the plain ones and disguised ones that touch none of their kind.
+
+    A word of ``prose`` (see :func:`prose_words`) before a bare "at" is no one's address.
+    """
     plain = plain_spans(text or "")
-    more = disguised_spans(text or "")
+    more = disguised_spans(text or "", prose)
     if more:
         taken = [[(s, e) for kind, s, e in plain if kind == k] for k in range(len(KINDS))]
         more = [x for x in more if not _touches(taken[x[0]], x)]
@@ -180,11 +209,12 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     ones.  Offsets count code points; ends are exclusive.  A missing text counts
     as empty; repeated rows give repeated results; other columns are not read.
     """
+    prose = prose_words(docs)
 
     def scan(texts: list[str | None]) -> list[tuple]:
         rows = []
         for text in texts:
-            plain, spans = find_spans(text)
+            plain, spans = find_spans(text, prose)
             counts = [sum(k == kind for k, _, _ in plain) for kind in range(len(KINDS))]
             rows.append((*counts, hashlib.sha256(describe(plain).encode()).hexdigest(), describe(spans)))
         return list(zip(*rows, strict=True)) or [()] * 6

@@ -17,7 +17,7 @@ from collections.abc import Sequence
 import numpy as np
 import pandas as pd
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetcast.llm.batches import map_texts
@@ -186,11 +186,11 @@ def score_quality(docs: DataFrame, model: Params) -> DataFrame:
     return map_texts(docs, lambda texts: [score_texts(model, texts)], "score double")
 
 
-def with_score(docs: DataFrame, model: Params, name: str = "score") -> DataFrame:
-    """``docs`` with all their columns and the score of each text as column ``name``."""
+def quality_of(model: Params, text: str = "text") -> Column:
+    """The score of each text, as a column for filters and selections over rows with any other columns."""
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
         return pd.Series(score_texts(model, [t if isinstance(t, str) else None for t in texts]))
 
-    return docs.withColumn(name, score("text"))
+    return score(text)

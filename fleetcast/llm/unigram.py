@@ -92,7 +92,7 @@ def count_pieces(docs: DataFrame, vocabulary: list[tuple[str, float]]) -> DataFr
 
     Empty and missing texts have 0 tokens; repeated rows give repeated results.
     """
-    key = hash(tuple(vocabulary[:1000])) ^ len(vocabulary)
+    key = hash(tuple(vocabulary))
 
     def scan(texts: list[str | None]) -> list[list[int]]:
         if key not in _counters:

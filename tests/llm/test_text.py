@@ -50,6 +50,35 @@ def test_an_address_is_judged_by_itself():
     assert pii.find_spans("We met at noon. Then we left") == ([], [])
 
 
+def test_prose_before_a_host_is_no_address(spark):
+    # Made-up sentences; only the last three texts hold an address.
+    hosts = ["Find us at example.com", "He works at example.com", "Look at www.example.org", "Ask john at example.com", "us at example dot com", "jo.b at Example.com"]
+    prose = ["Meet us at noon", "She works at night. Nobody WORKS at noon", "us at home", "look at us at work", None, ""]
+    docs = _docs(spark, [(i, t, "a") for i, t in enumerate([*hosts, *prose])])
+    found = {r["doc_id"]: r["spans"] for r in pii.find_personal_data(docs).collect() if r["spans"]}
+    assert found == {3: "email:4:23", 4: "email:0:21", 5: "email:0:19"}
+
+
+def test_cards_and_phones_equal_the_patterns():
+    def luhn(digits):
+        doubled = [int(d) * (1 + k % 2) for k, d in enumerate(reversed(digits))]
+        return sum(d - 9 if d > 9 else d for d in doubled) % 10 == 0
+
+    def digits(match):
+        return re.sub("[^0-9]", "", match[0])
+
+    r = random.Random(3)
+    hits = [0, 0]
+    for _ in range(4000):  # random strings of the characters that matter
+        text = "".join(r.choices("0123456789 -+().a", [9] * 10 + [8, 4, 4, 1, 1, 1, 2], k=r.randint(0, 70)))
+        cards = [(2, *m.span()) for m in re.finditer(r"[0-9]([\x20-]?[0-9])+", text) if 12 <= len(digits(m)) <= 19 and luhn(digits(m))]
+        phones = [(3, *m.span()) for m in re.finditer(r"\+[0-9][\x20().0-9-]+[0-9]", text) if 9 <= len(digits(m)) <= 15]
+        found = pii.plain_spans(text)
+        assert [s for s in found if s[0] == 2] == cards and [s for s in found if s[0] == 3] == phones
+        hits = [hits[0] + len(cards), hits[1] + len(phones)]
+    assert min(hits) > 50
+
+
 @pytest.mark.parametrize("address", ["192[.]168[.]1[.]10", "192 dot 168 dot 1 dot 10", "192.168 (dot) 1.10"])
 def test_disguised_ip_addresses(address):
     text = f"host {address}, up"  # a made-up address
