@@ -15,7 +15,7 @@ from fleetcast.llm.storage import stored
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     model = quality.fit_quality_model(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return quality.with_score(docs, model, "_score").where("_score >= 0.5").select(docs.columns)
+    return docs.where(quality.quality_of(model) >= 0.5)
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
