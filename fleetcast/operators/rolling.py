@@ -19,6 +19,10 @@ engine, where the window sees them in engine order.  That lane holds at most
 after one exchange; each row keeps the answer of the lane that sees its
 whole frame.
 
+Spark sorts the rows of a lane and numbers them; the statistics come from
+NumPy.  Tasks stream over the sorted rows and add up a batch's frames for all
+channels together, one step per row of the frame.
+
 Block positions are computed with one extra window pass unless the input
 already carries them (the curated readings do, at no cost).
 
@@ -30,9 +34,11 @@ move to their engine's lane.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetcast.functions.channels import CHANNELS, ENGINE
@@ -47,14 +53,50 @@ from fleetcast.operators.blocks import (
 )
 
 LANE = "_lane"
+PLACE = "_place"  #: a row's number within its lane, from 1
+
+
+def frame_statistics(values: np.ndarray, known: np.ndarray, places: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
+    """Count, mean and population std of the known values in each row's frame.
+
+    There is one column of ``values`` per row and ``window - 1`` more for the rows before the
+    first.  A frame starts at place 1 at the earliest.  Values are taken in row order and the
+    spread grows with each one, so equal values have a std of exactly 0.
+    """
+    count, total, centre, spread = np.zeros((4, len(values), len(places)))
+    for back in range(window - 1, -1, -1):
+        at = slice(window - 1 - back, window - 1 - back + len(places))
+        used = known[:, at] & (places > back)
+        x = np.where(used, values[:, at], 0.0)
+        count += used
+        total += x
+        away = np.where(used, x - centre, 0.0)
+        step = away / np.maximum(count, 1)
+        centre += step
+        spread += away * (away - step)
+    size = np.maximum(count, 1)
+    return count, total / size, np.sqrt(spread / size)
+
+
+def _with_features(df: DataFrame, channels: Sequence[str], window: int, lane: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Append the rolling columns; frames stay within the rows of equal ``lane`` columns."""
+    channels, kept = list(channels), df.columns
+    placed = df.withColumn(PLACE, F.row_number().over(Window.partitionBy(*lane).orderBy(*order)))
+    names = [f"{c}_roll_{kind}_{window}" for c in channels for kind in ("mean", "std")]
 
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        values = np.zeros((len(channels), window - 1))
+        known = np.zeros(values.shape, dtype=bool)
+        for batch in batches:
+            new = [batch.column(c).cast(pa.float64()) for c in channels]
+            values = np.hstack([values[:, 1 - window :], np.stack([c.to_numpy(zero_copy_only=False) for c in new])])
+            known = np.hstack([known[:, 1 - window :], np.stack([c.is_valid().to_numpy(zero_copy_only=False) for c in new])])
+            with np.errstate(invalid="ignore", over="ignore"):
+                count, mean, std = frame_statistics(values, known, batch.column(PLACE).to_numpy(), window)
+            found = [a for k in range(len(channels)) for a in (pa.array(mean[k], mask=count[k] == 0), pa.array(std[k]))]
+            yield pa.RecordBatch.from_arrays([*batch.select(kept).columns, *found], names=[*kept, *names])
 
-def _features(channels: Sequence[str], window: int, frame: WindowSpec) -> list[Column]:
-    cols = []
-    for c in channels:
-        cols.append(F.avg(c).over(frame).alias(f"{c}_roll_mean_{window}"))
-        cols.append(F.coalesce(F.stddev_pop(c).over(frame), F.lit(0.0)).alias(f"{c}_roll_std_{window}"))
-    return cols
+    return placed.mapInArrow(scan, df.select("*", *[F.lit(None).cast("double").alias(n) for n in names]).schema)
 
 
 def add_rolling_features(df: DataFrame, window: int = 5, channels: Sequence[str] = CHANNELS,
@@ -80,20 +122,13 @@ def add_rolling_features(df: DataFrame, window: int = 5, channels: Sequence[str]
     head = F.col(POSITION) < F.lit(window)
     edge = head | (F.col(REMAINING) < F.lit(window - 1))
     if laid_out:
-        block_frame = Window.partitionBy(*keys, BLOCK).orderBy(*order).rowsBetween(-(window - 1), 0)
-        inner = df.select("*", *_features(channels, window, block_frame)).filter(~head)
-        engine_frame = Window.partitionBy(*keys).orderBy(*order).rowsBetween(-(window - 1), 0)
-        fixed = df.filter(edge).select("*", *_features(channels, window, engine_frame)).filter(head)
+        inner = _with_features(df, channels, window, [*keys, BLOCK], order).filter(~head)
+        fixed = _with_features(df.filter(edge), channels, window, keys, order).filter(head)
         out = drop_positions(inner.unionByName(fixed))
         return out if had_block else out.drop(BLOCK)
     # The block's own lane for every row; a NULL lane (one per engine) for edge rows.
     lanes = F.when(edge, F.array(F.col(BLOCK), F.lit(None).cast("long"))).otherwise(F.array(F.col(BLOCK)))
     laned = df.withColumn(LANE, F.explode(lanes))
-    frame = Window.partitionBy(*keys, LANE).orderBy(*order).rowsBetween(-(window - 1), 0)
-    out = (
-        laned.select("*", *_features(channels, window, frame))
-        .filter(F.col(LANE).isNull() == head)
-        .drop(LANE)
-    )
-    out = drop_positions(out)
+    out = _with_features(laned, channels, window, [*keys, LANE], order).filter(F.col(LANE).isNull() == head)
+    out = drop_positions(out.drop(LANE))
     return out if had_block else out.drop(BLOCK)

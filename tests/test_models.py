@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetcast.functions.channels import CHANNELS, model_feature_names
 from fleetcast.operators.ridge import RidgeModel, fit_ridge, prediction
-from fleetcast.operators.rolling import add_rolling_features
+from fleetcast.operators.rolling import add_rolling_features, frame_statistics
 from fleetcast.plans import exports, modeling, reference_sql
 from fleetcast.sources.feed import latest_blocked
 from fleetcast.sources.modeltable import to_model
@@ -122,6 +122,15 @@ def test_rolling_with_positions_from_deduplicated_readings(spark, stored):
         assert r["s01_roll_std_3"] == pytest.approx(std, rel=1e-9, abs=1e-12)
 
 
+def test_frames_start_with_their_lane_and_skip_missing_values():
+    values = np.array([[0.0, 0.0, 0.1, 0.1, 0.1, 5.0, np.nan, 7.0]])
+    known = np.array([[False, False, True, True, True, True, False, True]])
+    count, mean, std = frame_statistics(values, known, np.array([1, 2, 3, 1, 2, 3]), 3)
+    assert count.tolist() == [[1, 2, 3, 1, 1, 2]]
+    assert np.allclose(mean, [[0.1, 0.1, 0.1, 5, 5, 6]])
+    assert std.tolist() == [[0, 0, 0, 0, 0, 1]]  # exactly 0 for equal values
+
+
 def test_rolling_rejects_window_one(spark):
     df = spark.createDataFrame([("a", "train", 1, 1, 1.0)], "subset string, split string, unit long, cycle long, s01 double")
     with pytest.raises(ValueError):
