@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-import pyarrow as pa
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,32 +38,32 @@ class Conditions:
     means: dict[str, list[Point]]
 
 
-def _with_distances(df: DataFrame, divisors: dict[str, Point], centres: dict[str, list[Point]], name: str) -> DataFrame:
-    """Add the array ``name``: the distance to each centre of the reading's subset.
+def _measured(divisors: dict[str, Point], centres: dict[str, list[Point]], own: str | None = None) -> Column:
+    """For each reading ``(place, away, stray)``: its nearest centre, from 1, and how far that is.
 
-    The centres join as one short row per subset.  Readings of other subsets, or without a
-    setting, get NULL; places beyond the subset's centres are infinitely far.
+    ``stray`` says whether the centre at place ``own`` is farther by more than the tolerance.
+    Readings of subsets without centres, or without a setting, get NULL.  With no centres yet
+    in a subset the place is NULL too, and the distance infinite.
     """
-    most = max([1, *(len(own) for own in centres.values())])
-    fields = ["_scale", *(f"_centre{k}" for k in range(most))]
-    points = [[divisors[s], *own, *[None] * (most - len(own))] for s, own in centres.items()]
-    columns = [pa.array([p[k] for p in points], pa.list_(pa.float64())) for k in range(most + 1)]
-    table = pa.table([pa.array(list(centres), pa.string()), *columns], names=["subset", *fields])
-    joined = df.join(F.broadcast(df.sparkSession.createDataFrame(table)), "subset", "left")
-
-    def distance(k: int) -> Column:
-        a, b, c = [(F.col(c) / F.col("_scale")[i] - F.col(f"_centre{k}")[i]) ** 2 for i, c in enumerate(SETTINGS)]
-        return F.coalesce(F.sqrt(a + b + c), F.lit(float("inf")))
-
-    known = F.col("_scale").isNotNull()
-    for c in SETTINGS:
-        known = known & F.col(c).isNotNull()
-    return joined.withColumn(name, F.when(known, F.array(*[distance(k) for k in range(most)]))).drop(*fields)
-
-
-def _nearest(distances: str) -> Column:
-    """Place, from 1, of the smallest distance."""
-    return F.array_position(distances, F.array_min(distances)).cast("int")
+    points = {s: np.array(c, dtype=float).reshape(-1, len(SETTINGS)) for s, c in centres.items()}
+
+    @F.pandas_udf("place int, away double, stray boolean")
+    def measure(subset: pd.Series, settings: pd.DataFrame, own: pd.Series) -> pd.DataFrame:
+        place, away, stray = np.zeros(len(subset)), np.full(len(subset), np.nan), np.zeros(len(subset), dtype=bool)
+        x = settings.to_numpy(dtype=float)
+        for name in set(subset) & set(points):
+            rows = np.flatnonzero((subset == name).to_numpy() & ~np.isnan(x).any(axis=1))
+            if not len(points[name]):
+                away[rows] = np.inf
+                continue
+            a, b, c = ((x[rows] / np.array(divisors[name]))[:, None] - points[name]).transpose(2, 0, 1) ** 2
+            distances = np.sqrt(a + b + c)
+            place[rows], away[rows] = distances.argmin(1) + 1, distances.min(1)
+            kept = np.maximum(own.to_numpy()[rows], 1).astype(int) - 1
+            stray[rows] = distances[np.arange(len(rows)), kept] > (1 + TOLERANCE) * away[rows]
+        return pd.DataFrame({"place": pd.Series(place).astype("Int32").mask(place == 0), "away": pd.Series(away), "stray": stray})
+
+    return measure("subset", F.struct(*SETTINGS), F.col(own) if own else F.lit(1))
 
 
 def find_conditions(readings: DataFrame, counts: dict[str, int]) -> Conditions:
@@ -80,8 +81,8 @@ def find_conditions(readings: DataFrame, counts: dict[str, int]) -> Conditions:
         """Add the farthest reading as a centre wherever there are too few."""
         short = {s for s in centres if len(centres[s]) < counts[s]}
         while short:
-            away = _with_distances(points.where(F.col("subset").isin(list(short))), divisors, {s: centres[s] for s in short}, "_away")
-            farthest = F.max(F.struct(F.array_min("_away").alias("away"), *SETTINGS)).alias("far")
+            away = points.where(F.col("subset").isin(list(short))).withColumn("_near", _measured(divisors, {s: centres[s] for s in short}))
+            farthest = F.max(F.struct(F.col("_near.away").alias("away"), *SETTINGS)).alias("far")
             found = {r["subset"]: r["far"] for r in away.groupBy("subset").agg(farthest).collect()}
             short = {s for s in short if s in found and found[s]["away"] > 0}
             for s in short:
@@ -91,7 +92,7 @@ def find_conditions(readings: DataFrame, counts: dict[str, int]) -> Conditions:
     centres: dict[str, list[Point]] = {s: [] for s in divisors}
     fill(centres)
     while True:
-        own = _with_distances(points, divisors, centres, "_own").withColumn("_own", _nearest("_own"))
+        own = points.select("subset", *SETTINGS, _measured(divisors, centres)["place"].alias("_own"))
         found = own.groupBy("subset", "_own").agg(*[F.avg(c).alias(c) for c in SETTINGS]).collect()
         mean = {(r["subset"], r["_own"]): tuple(r[c] for c in SETTINGS) for r in found}
         # A centre that has lost all its readings makes place for the farthest one.
@@ -99,9 +100,7 @@ def find_conditions(readings: DataFrame, counts: dict[str, int]) -> Conditions:
         means = {s: [mean[s, k + 1] for k in range(len(centres[s])) if (s, k + 1) in mean] for s in centres}
         moved = {s: [tuple(v / d for v, d in zip(m, divisors[s], strict=True)) for m in means[s]] for s in means}
         if whole:
-            checked = _with_distances(own, divisors, moved, "_away")
-            stray = F.element_at("_away", F.col("_own")) > (1 + TOLERANCE) * F.array_min("_away")
-            if checked.where(stray).isEmpty():
+            if own.where(_measured(divisors, moved, "_own")["stray"]).isEmpty():
                 break
         centres = moved
         fill(centres)
@@ -111,5 +110,4 @@ def find_conditions(readings: DataFrame, counts: dict[str, int]) -> Conditions:
 
 def with_condition(readings: DataFrame, conditions: Conditions) -> DataFrame:
     """Add ``condition``, from 1; NULL without all settings or in a subset without conditions."""
-    placed = _with_distances(readings, conditions.divisors, conditions.centres, "_away")
-    return placed.withColumn(CONDITION, _nearest("_away")).drop("_away")
+    return readings.withColumn(CONDITION, _measured(conditions.divisors, conditions.centres)["place"])

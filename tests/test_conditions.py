@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetcast.functions.channels import SENSORS, SETTINGS
-from fleetcast.operators.conditions import find_conditions, with_condition
+from fleetcast.operators.conditions import Conditions, find_conditions, with_condition
 from fleetcast.operators.onset import change_points
 from fleetcast.plans import conditions
 from fleetcast.sources.feed import latest_readings, read_feed
@@ -34,6 +34,15 @@ def test_separated_conditions_are_found_in_any_order(spark):
         assert {tuple(x) for x in placed} == {*((k, k + 1) for k in range(6)), (-1, None)}
 
 
+def test_condition_is_measured_once_and_without_a_join(spark):
+    readings = spark.createDataFrame([("A", 1.0, 2.0, 3.0), ("A", 9.0, 2.0, 3.0), ("B", 1.0, 2.0, 3.0), ("A", None, 2.0, 3.0)], ["subset", *SETTINGS])
+    centres = {"A": [(1.0, 2.0, 3.0), (8.0, 2.0, 3.0)]}
+    placed = with_condition(readings, Conditions({"A": (1.0, 1.0, 1.0)}, centres, centres))
+    assert [r["condition"] for r in placed.collect()] == [1, 2, None, None]
+    plan = placed._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and "Join" not in plan
+
+
 def test_own_mean_is_nearest_without_clear_groups(spark):
     r = np.random.default_rng(3)
     points = r.normal(size=(600, 3)) * [1, 5, 0.1]
