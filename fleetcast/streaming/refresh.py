@@ -53,7 +53,8 @@ def refresh_dashboard(spark: SparkSession, data_dir: str, root: str, until: date
         return 0
     batch = last_batch(steps) + 1
     append_batch(arrivals, readings_path(base, "dashboard"), batch, FEED_SCHEMA)
-    append_batch(dashboard_metrics(current_readings(spark, base, "dashboard", arrivals)), f"{base}/extract", batch, schema)
+    with current_readings(spark, base, "dashboard", arrivals) as current:
+        append_batch(dashboard_metrics(current), f"{base}/extract", batch, schema)
     append_batch(spark.createDataFrame([(summary["mark"],)], STEP_SCHEMA), f"{base}/steps", batch, STEP_SCHEMA)
     return int(summary["rows"])
 
