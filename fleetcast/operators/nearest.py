@@ -2,26 +2,33 @@
 
 Vectors are indexed by their place on the axis along which their group varies most.  Two
 vectors are never closer than their places are, so once a query knows ``k`` near series from
-its own stretch of the axis, it can leave out all stretches that lie farther away.  Stretches
-are compared with their queries in blocks, as matrix products.
+its own stretch of the axis, it can leave out all stretches that lie farther away.  A task takes
+a large stretch and the queries that reach it, compares them in tiles, as matrix products,
+and returns only the nearest series of each query.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetcast.operators.gram import grouped_gram
 
-# Vectors and queries that are compared at once.
-VECTOR_BLOCK = 4_096
-QUERY_BLOCK = 1_024
+# Vectors and queries of one task at most.
+VECTOR_BLOCK = 65_536
+QUERY_BLOCK = 65_536
+# Vectors and queries that are compared at once, and pairs whose distance is measured at once.
+VECTOR_TILE = 4_096
+QUERY_TILE = 512
+MEASURED = 65_536
 # Stretches of a group's axis at most; their list is broadcast.
 MAX_CELLS = 1_024
 
 MATCH = "group string, query long, series long, at long, distance double"
+FOUND = np.dtype([("query", np.int64), ("series", np.int64), ("at", np.int64), ("distance", np.float64)])
 
 
 def main_axes(vectors: DataFrame, width: int) -> dict[str, tuple[int, np.ndarray]]:
@@ -62,30 +69,92 @@ def _cell(bounds: dict[str, np.ndarray]) -> Column:
     return cell("group", "place")
 
 
+def _best(found: np.ndarray, k: int) -> np.ndarray:
+    """Of ``(query, series, at, distance)`` records, each query's ``k`` nearest series, in order."""
+    found = found[np.lexsort((found["at"], found["distance"], found["series"], found["query"]))]
+    found = found[np.r_[True, (np.diff(found["query"]) != 0) | (np.diff(found["series"]) != 0)]]
+    found = found[np.lexsort((found["series"], found["distance"], found["query"]))]
+    starts = np.flatnonzero(np.r_[True, np.diff(found["query"]) != 0])
+    rank = np.arange(len(found)) - np.repeat(starts, np.diff(np.r_[starts, len(found)]))
+    return found[rank < k]
+
+
+def closest_rows(x: np.ndarray, series: np.ndarray, at: np.ndarray, place: np.ndarray,
+                 q: np.ndarray, asked: np.ndarray, reach: np.ndarray, k: int) -> np.ndarray:
+    """The nearest row of each of the ``k`` series nearest to every query, if not farther than ``reach``.
+
+    ``place`` and ``asked`` are the places of the rows of ``x`` and ``q`` on their axis.  Tiles of
+    both are compared from the nearest stretch outwards, and what a query has found so far
+    rules out most rows.  Single precision picks the candidates, with room for its rounding
+    errors; their distances are then measured in full.
+    """
+    centre = x.mean(0)
+    kind = np.float32 if max(np.abs(x - centre).max(), np.abs(q - centre).max()) < 1e15 else np.float64
+    rounding = 4 * (x.shape[1] + 4) * np.finfo(kind).eps
+    order, tiles = np.argsort(place, kind="stable"), []
+    for start in range(0, len(x), VECTOR_TILE):
+        own = order[start : start + VECTOR_TILE]
+        low, high = place[own[0]], place[own[-1]]
+        own = own[np.argsort(series[own], kind="stable")]
+        near = (x[own] - centre).astype(kind)
+        tiles.append((low, high, own, np.flatnonzero(np.r_[True, np.diff(series[own]) != 0]), near, (near**2).sum(1)))
+    out, order = [np.empty(0, FOUND)], np.argsort(asked, kind="stable")
+    for start in range(0, len(q), QUERY_TILE):
+        mine = order[start : start + QUERY_TILE]
+        y, limit, best = (q[mine] - centre).astype(kind), reach[mine].copy(), np.empty(0, FOUND)
+        middle = np.median(asked[mine])
+        for low, high, own, starts, near, lengths in sorted(tiles, key=lambda t: max(t[0] - middle, middle - t[1])):
+            gap = np.maximum(low - asked[mine], asked[mine] - high)
+            live = np.flatnonzero(gap <= limit * (1 + 1e-6) + 1e-9)
+            if not len(live):
+                continue
+            own_lengths = (y[live] ** 2).sum(1)
+            squares = y[live] @ near.T
+            squares *= -2
+            squares += lengths
+            squares += own_lengths[:, None]
+            room = rounding * (lengths.max() + own_lengths)
+            most = (limit[live] ** 2 + room)[:, None]
+            if np.isinf(most).any():  # too few series are known yet: take the nearest rows of each
+                least = np.minimum.reduceat(squares, starts, axis=1)
+                if len(starts) >= k:
+                    most = np.minimum(most, np.partition(least, k - 1, axis=1)[:, k - 1 : k] + 2 * room[:, None])
+                most = np.minimum(most, np.repeat(least, np.diff(np.r_[starts, len(own)]), axis=1) + 2 * room[:, None])
+            i, j = np.nonzero(squares <= most.astype(kind))
+            for part in range(0, len(i), MEASURED):
+                query, row = live[i[part : part + MEASURED]], own[j[part : part + MEASURED]]
+                more = np.empty(len(row), FOUND)
+                more["query"], more["series"], more["at"] = mine[query], series[row], at[row]
+                more["distance"] = np.sqrt(((x[row] - q[mine[query]]) ** 2).sum(1))
+                best = _best(np.concatenate([best, more]), k)
+            if len(i):
+                last = np.flatnonzero(np.r_[np.diff(best["query"]) != 0, True])
+                full = last[np.diff(np.r_[-1, last]) == k]
+                bound = np.full(len(q), np.inf)
+                bound[best["query"][full]] = best["distance"][full]
+                limit = np.minimum(limit, bound[mine])
+        out.append(best)
+    return np.concatenate(out)
+
+
 def _closest(k: int):
     """A function that finds the ``k`` series nearest to each query among two blocks."""
 
-    def compare(vectors: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
-        found = []
+    def compare(vectors: pa.Table, queries: pa.Table) -> pa.Table:
+        found, names = np.empty(0, FOUND), queries["query"].to_numpy()
         if len(vectors) and len(queries):
-            vectors = vectors.sort_values(["series", "at"], ignore_index=True)
-            series, at = vectors["series"].to_numpy(), vectors["at"].to_numpy()
-            x, q = np.stack(vectors["vector"].to_list()), np.stack(queries["vector"].to_list())
-            starts = np.flatnonzero(np.r_[True, series[1:] != series[:-1]])
-            stops = np.r_[starts[1:], len(series)]
-            squares = (x**2).sum(1) - 2 * q @ x.T  # less each query's own square
-            nearest = np.minimum.reduceat(squares, starts, axis=1)
-            for i, query in enumerate(queries["query"].to_numpy()):
-                for s in np.argsort(nearest[i], kind="stable")[:k]:
-                    row = starts[s] + np.argmin(squares[i, starts[s] : stops[s]])
-                    found.append((vectors["group"][0], query, series[row], at[row], np.linalg.norm(x[row] - q[i])))
-        return pd.DataFrame(found, columns=["group", "query", "series", "at", "distance"])
+            x, q = (t["vector"].combine_chunks().flatten().to_numpy().reshape(len(t), -1) for t in (vectors, queries))
+            rows = [vectors[c].to_numpy() for c in ("series", "at", "place")]
+            found = closest_rows(x, *rows, q, queries["place"].to_numpy(), queries["_reach"].to_numpy(), k)
+        group = pa.array([vectors["group"][0].as_py()] * len(found) if len(found) else [], pa.string())
+        columns = [group, *[pa.array(c) for c in (names[found["query"]], found["series"], found["at"], found["distance"])]]
+        return pa.table(columns, names=["group", "query", "series", "at", "distance"])
 
     return compare
 
 
 def _search(vectors: DataFrame, queries: DataFrame, cells: DataFrame, k: int) -> DataFrame:
-    """The ``k`` nearest series of every query within the cells that its rows name."""
+    """The ``k`` nearest series of every query, within its ``_reach``, in each of the cells that its rows name."""
     asked = queries.groupBy("group", "cell").agg(F.ceil(F.count(F.lit(1)) / QUERY_BLOCK).cast("int").alias("_blocks"))
     sizes = F.broadcast(cells.select("group", "cell", "_parts").join(asked, ["group", "cell"]))
     part = F.pmod(F.xxhash64("series", "at"), F.col("_parts")).cast("int").alias("_part")
@@ -93,9 +162,13 @@ def _search(vectors: DataFrame, queries: DataFrame, cells: DataFrame, k: int) ->
     every_block = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)).alias("_block")
     every_part = F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)).alias("_part")
     key = ["group", "cell", "_part", "_block"]
-    left = vectors.join(sizes, ["group", "cell"]).select("group", "cell", part, every_block, "series", "at", "vector")
-    right = queries.join(sizes, ["group", "cell"]).select("group", "cell", every_part, block, "query", "vector")
-    found = left.groupBy(*key).cogroup(right.groupBy(*key)).applyInPandas(_closest(k), MATCH)
+    left = vectors.join(sizes, ["group", "cell"]).select("group", "cell", part, every_block, "series", "at", "place", "vector")
+    right = queries.join(sizes, ["group", "cell"]).select("group", "cell", every_part, block, "query", "place", "_reach", "vector")
+    return left.groupBy(*key).cogroup(right.groupBy(*key)).applyInArrow(_closest(k), MATCH)
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    """Each query's ``k`` nearest series of all that were found."""
     # A series among the nearest k of all is among the nearest k of the block that holds its nearest vector.
     nearest = found.groupBy("group", "query", "series").agg(F.min(F.struct("distance", "at")).alias("_near"))
     by_distance = Window.partitionBy("group", "query").orderBy("_near.distance", "series")
@@ -132,9 +205,13 @@ def nearest_series(vectors: DataFrame, queries: DataFrame, k: int, target: str)
     queries.withColumn("place", _place(axes)).withColumn("cell", _cell(bounds)).write.parquet(f"{target}/queries")
     asked = spark.read.parquet(f"{target}/queries")
 
-    at_home = _search(index, asked, cells, k).where(F.col("match_rank") == k)
-    reach = at_home.select("group", "query", (F.col("distance") * (1 + 1e-6) + 1e-9).alias("_reach"))
-    bounded = asked.drop("cell").join(reach, ["group", "query"], "left").fillna(float("inf"), ["_reach"])
+    endless = F.lit(float("inf"))
+    _search(index, asked.withColumn("_reach", endless), cells, k).write.parquet(f"{target}/home")
+    at_home = spark.read.parquet(f"{target}/home")
+    known = _ranked(at_home, k).where(F.col("match_rank") == k)
+    reach = known.select("group", "query", (F.col("distance") * (1 + 1e-6) + 1e-9).alias("_reach"))
+    bounded = asked.withColumnRenamed("cell", "_home").join(reach, ["group", "query"], "left").fillna(float("inf"), ["_reach"])
     near = (F.col("_low") <= F.col("place") + F.col("_reach")) & (F.col("_high") >= F.col("place") - F.col("_reach"))
-    bounded.join(F.broadcast(cells), "group").where(near).select("group", "query", "vector", "cell").write.parquet(f"{target}/visits")
-    return _search(index, spark.read.parquet(f"{target}/visits"), cells, k)
+    visits = bounded.join(F.broadcast(cells), "group").where(near & (F.col("cell") != F.col("_home")))
+    visits.select("group", "query", "place", "_reach", "vector", "cell").write.parquet(f"{target}/visits")
+    return _ranked(at_home.unionByName(_search(index, spark.read.parquet(f"{target}/visits"), cells, k)), k)

@@ -64,6 +64,25 @@ def test_nearest_series_equal_brute_force(spark, monkeypatch):
     assert empty.count() == 0
 
 
+def test_a_task_returns_only_the_nearest_series(monkeypatch):
+    monkeypatch.setattr(nearest, "VECTOR_TILE", 50)
+    monkeypatch.setattr(nearest, "QUERY_TILE", 6)
+    monkeypatch.setattr(nearest, "MEASURED", 30)
+    r = np.random.default_rng(6)
+    x, q = 1000 + r.normal(size=(700, 4)) * [9, 1, 1, 1], 1000 + r.normal(size=(20, 4)) * [12, 1, 1, 1]
+    x[300:400] = x[0]  # many copies
+    series, at = np.where(np.arange(700) < 200, 0, np.arange(700) % 31), np.arange(700)
+    distances = np.linalg.norm(x - q[:, None], axis=2)
+    for reach in (np.inf, 5.0):
+        found = nearest.closest_rows(x, series, at, x[:, 0], q, q[:, 0], np.full(20, reach), 3)
+        for i in range(20):
+            want = pd.Series(distances[i]).groupby(series).min()
+            want = want[want <= reach].sort_values(kind="stable")[:3]
+            own = found[found["query"] == i]
+            assert np.allclose(own["distance"], want) and np.allclose(distances[i][own["at"]], want)
+            assert own["series"].tolist() == want.index.tolist()
+
+
 @pytest.mark.parametrize("folder", ["sf_tiny", "odd_dir"])
 def test_similar_engines_equal_brute_force(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
