@@ -3,8 +3,9 @@
 The first centres lie as far apart as possible, which puts one into every group of
 well-separated readings whatever the row order.  Lloyd steps then move the centres to
 their readings' means until every reading's own mean is the nearest one, up to a
-tolerance.  Each step is one aggregate over the settings of all subsets; only centres, a few
-for each catalogued subset, reach the driver.
+tolerance.  Settings repeat a lot, so equal ones are counted first.  Each step is one aggregate
+over the different settings of all subsets; only centres, a few for each catalogued subset,
+reach the driver.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -75,7 +77,16 @@ def find_conditions(readings: DataFrame, counts: dict[str, int]) -> Conditions:
     known = readings.where(F.col("subset").isin(list(counts))).select("subset", *SETTINGS)
     stds = known.groupBy("subset").agg(*[F.stddev_pop(c).alias(c) for c in SETTINGS]).collect()
     divisors = {r["subset"]: tuple(r[c] if (r[c] or 0.0) > EPS else 1.0 for c in SETTINGS) for r in stds}
-    points = known.dropna(subset=SETTINGS)
+    points = known.dropna(subset=SETTINGS).groupBy("subset", *SETTINGS).agg(F.count(F.lit(1)).alias("_rows"))
+    points = points.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _cluster(points, divisors, counts)
+    finally:
+        points.unpersist()
+
+
+def _cluster(points: DataFrame, divisors: dict[str, Point], counts: dict[str, int]) -> Conditions:
+    """The conditions of ``points``, which are different settings with their number of ``_rows``."""
 
     def fill(centres: dict[str, list[Point]]) -> None:
         """Add the farthest reading as a centre wherever there are too few."""
@@ -92,8 +103,8 @@ def find_conditions(readings: DataFrame, counts: dict[str, int]) -> Conditions:
     centres: dict[str, list[Point]] = {s: [] for s in divisors}
     fill(centres)
     while True:
-        own = points.select("subset", *SETTINGS, _measured(divisors, centres)["place"].alias("_own"))
-        found = own.groupBy("subset", "_own").agg(*[F.avg(c).alias(c) for c in SETTINGS]).collect()
+        own = points.select("subset", *SETTINGS, "_rows", _measured(divisors, centres)["place"].alias("_own"))
+        found = own.groupBy("subset", "_own").agg(*[(F.sum(F.col(c) * F.col("_rows")) / F.sum("_rows")).alias(c) for c in SETTINGS]).collect()
         mean = {(r["subset"], r["_own"]): tuple(r[c] for c in SETTINGS) for r in found}
         # A centre that has lost all its readings makes place for the farthest one.
         whole = all((s, k + 1) in mean for s in centres for k in range(len(centres[s])))

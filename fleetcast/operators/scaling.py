@@ -83,14 +83,14 @@ def zscore_apply(df: DataFrame, stats: DataFrame, columns: Sequence[str], group:
     computed; without it that value becomes NULL.  NULL values stay NULL.
     """
     group = list(group)
+    # The divisors are chosen here, once per group, which keeps the work per row small.
     pick = []
     for i, c in enumerate(columns):
         hit = F.col(name) == F.lit(c)
-        pick += [
-            F.max(F.when(hit, F.col("mean"))).alias(f"_m{i}"),
-            F.max(F.when(hit, F.col("std"))).alias(f"_s{i}"),
-            F.max(F.when(hit, F.lit(1))).alias(f"_h{i}"),
-        ]
+        mean, std = F.max(F.when(hit, F.col("mean"))), F.max(F.when(hit, F.col("std")))
+        pick += [mean.alias(f"_m{i}"), guarded(std, eps).alias(f"_s{i}")]
+        if require:
+            pick.append((mean.isNotNull() & std.isNotNull()).alias(f"_h{i}"))
     if group:
         # One row per group value: materialised once, counted, and broadcast
         # only when that count is small; otherwise an ordinary shuffle join.
@@ -103,9 +103,9 @@ def zscore_apply(df: DataFrame, stats: DataFrame, columns: Sequence[str], group:
         joined = df.withColumns({k: F.lit(row[k]) for k in row.asDict()})
     new = {}
     for i, c in enumerate(columns):
-        value = (F.col(c) - F.col(f"_m{i}")) / guarded(F.col(f"_s{i}"), eps)
+        value = (F.col(c) - F.col(f"_m{i}")) / F.col(f"_s{i}")
         if require:
-            missing = F.col(f"_h{i}").isNull() | F.col(f"_m{i}").isNull() | F.col(f"_s{i}").isNull()
+            missing = ~F.coalesce(F.col(f"_h{i}"), F.lit(False))
             group_text = F.concat_ws("/", *[F.col(g).cast("string") for g in group]) if group else F.lit("")
             message = F.concat(F.lit(f"missing scaling statistic for {c} in "), group_text)
             value = F.when(missing, F.raise_error(message)).otherwise(value)

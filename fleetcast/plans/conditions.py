@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetcast.functions.channels import ENGINE, SENSORS, SETTINGS
-from fleetcast.operators.blocks import attach_engine_stats
+from fleetcast.operators.blocks import BLOCK, attach_engine_stats, by_engine_block
 from fleetcast.operators.conditions import CONDITION, find_conditions, with_condition
 from fleetcast.operators.gram import grouped_gram
 from fleetcast.operators.health import DEFAULT_BASELINE_CYCLES, baseline_name, early_life_baseline
@@ -17,6 +17,7 @@ from fleetcast.operators.scaling import zscore_apply, zscore_fit
 from fleetcast.session import fresh_output_dir
 from fleetcast.sources.catalog import condition_counts
 from fleetcast.sources.feed import curated_readings
+from fleetcast.sources.tables import bucketed_table
 
 KEY = ["subset", "split", "unit", "cycle"]
 
@@ -25,10 +26,16 @@ LEAST_VARIANCE = 1e-12
 
 
 def normalized_readings(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
-    """Readings with ``condition`` and standardised sensors, laid out in blocks; stores the conditions."""
+    """Readings with ``condition`` and standardised sensors, laid out in blocks; stores the conditions.
+
+    Statistics and scores pass over the readings several times, so each reading's condition is
+    found once and stored with its sensors, in the blocks that later steps work in.
+    """
     readings = curated_readings(spark, data_dir)
     conditions = find_conditions(readings, condition_counts(spark, data_dir))
-    placed = with_condition(readings, conditions)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    found = with_condition(readings, conditions).select(*KEY, BLOCK, CONDITION, *SENSORS)
+    placed = bucketed_table(spark, by_engine_block(found, ENGINE, partitions=buckets), [*ENGINE, BLOCK], buckets, "placed_readings")
     group = ["subset", CONDITION]
     stats = zscore_fit(placed.where((F.col("split") == "train") & F.col(CONDITION).isNotNull()), SENSORS, group, "sensor")
     rows = [(s, k + 1, *m) for s, means in conditions.means.items() for k, m in enumerate(means)]
@@ -69,20 +76,21 @@ def scatter_axes(deltas: DataFrame) -> dict[str, np.ndarray]:
 def _drift(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
     readings = normalized_readings(spark, data_dir, f"{target}/normalized")
     start = early_life_baseline(readings, channels=SENSORS)
-    deltas = attach_engine_stats(readings, start, ENGINE).withColumns({c: F.col(c) - F.col(baseline_name(c)) for c in SENSORS})
-    healthy = (F.col("split") == "train") & (F.col("cycle") <= DEFAULT_BASELINE_CYCLES)
-    axes = scatter_axes(deltas.where(healthy))
+    started = attach_engine_stats(readings, start, ENGINE)
+    healthy = started.where((F.col("split") == "train") & (F.col("cycle") <= DEFAULT_BASELINE_CYCLES))
+    axes = scatter_axes(healthy.withColumns({c: F.col(c) - F.col(baseline_name(c)) for c in SENSORS}))
 
     @F.pandas_udf("double")
-    def distance(subset: pd.Series, sensors: pd.DataFrame) -> pd.Series:
-        out = np.full(len(subset), np.nan)
+    def distance(subset: pd.Series, sensors: pd.DataFrame, start: pd.DataFrame) -> pd.Series:
+        out, deltas = np.full(len(subset), np.nan), sensors.to_numpy(dtype=float) - start.to_numpy(dtype=float)
         for name in set(subset) & set(axes):
             own = (subset == name).to_numpy()
-            projected = sensors[own].to_numpy(dtype=float) @ axes[name]
-            out[own] = np.where(sensors[own].isna().any(axis=1), np.nan, np.sqrt((projected**2).sum(1)))
+            projected = deltas[own] @ axes[name]
+            out[own] = np.where(np.isnan(deltas[own]).any(axis=1), np.nan, np.sqrt((projected**2).sum(1)))
         return pd.Series(out)
 
-    return deltas.select(*KEY, F.nanvl(distance("subset", F.struct(*SENSORS)), F.lit(None).cast("double")).alias("drift"))
+    away = distance("subset", F.struct(*SENSORS), F.struct(*[baseline_name(c) for c in SENSORS]))
+    return started.select(*KEY, F.nanvl(away, F.lit(None).cast("double")).alias("drift"))
 
 
 def correlated_drift(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

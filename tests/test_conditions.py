@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetcast.functions.channels import SENSORS, SETTINGS
+from fleetcast.operators.blocks import BLOCK
 from fleetcast.operators.conditions import Conditions, find_conditions, with_condition
 from fleetcast.operators.onset import change_points
 from fleetcast.plans import conditions
@@ -84,6 +85,13 @@ def test_sensors_and_drift_equal_plain_computations(spark, request, folder):
         assert np.allclose(drift[own], np.sqrt(np.einsum("ij,jk,ik->i", x, inverse, x)), rtol=1e-5, atol=1e-6, equal_nan=True)
 
 
+def test_later_steps_find_conditions_stored_in_blocks(spark, sf_tiny):
+    readings = conditions.normalized_readings(spark, sf_tiny, tempfile.mkdtemp(prefix="fleetcast-conditions-") + "/n")
+    blocks = readings.groupBy("subset", "split", "unit", BLOCK).agg(F.max("s02"))
+    plan = blocks._jdf.queryExecution().executedPlan().toString()
+    assert "ArrowEvalPython" not in plan and "hashpartitioning" not in plan
+
+
 def test_change_points_equal_brute_force(spark):
     r = random.Random(5)
     series = {
