@@ -62,7 +62,7 @@ def refresh_dashboard(spark: SparkSession, data_dir: str, root: str, until: date
 def read_dashboard(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     """The stored extract: for every engine, the rows of its latest recomputation."""
     schema = _extract_schema(spark, data_dir)
-    rows = read_batches(spark, f"{root.rstrip('/')}/extract", schema, [*ENGINE, "cycle"])
+    rows = read_batches(spark, f"{root.rstrip('/')}/extract", schema)
     return latest_version(rows, ENGINE).select(*schema.fieldNames())
 
 
