@@ -11,6 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetcast.functions.channels import model_feature_names
+from fleetcast.operators.crossval import with_group_predictions
+from fleetcast.operators.ridge import RidgeModel, prediction
+from fleetcast.operators.scaling import column_moments
 from fleetcast.plans import modeling, tuning
 
 
@@ -32,6 +35,34 @@ def _separate_fits(frame, window, l2, folds):
     return out
 
 
+def test_packed_features_give_the_same_predictions(spark, sf_tiny):
+    key, names = ["subset", "unit", "cycle"], model_feature_names(5)
+    frame = modeling.fleet_training_frame(spark, sf_tiny, None)
+    packed = modeling.fleet_training_frame(spark, sf_tiny, None, vector="x")
+    expected, got = frame.toPandas().sort_values(key), packed.toPandas().sort_values(key)
+    assert np.array_equal(np.stack([np.frombuffer(x) for x in got["x"]]), expected[names].fillna(0.0).to_numpy())
+    # Models of one group may differ in scale, and in the order of their features.
+    models = [RidgeModel(names[::step], np.arange(72.0), np.full(72, 3.0 * step), np.full(72, 2.0), 1.0, 1.0, 5) for step in (1, -1)]
+    plain = frame.select(*key, *[prediction(m).alias(f"p{k}") for k, m in enumerate(models)]).toPandas().sort_values(key)
+    for rows, vector in ((frame, None), (packed, "x")):
+        found = with_group_predictions(rows, {"FD001": models}, "p", "subset", vector).select(*key, "p").toPandas().sort_values(key)
+        known = (found["subset"] == "FD001").to_numpy()
+        assert np.isnan(np.stack(found["p"][~known])).all()
+        assert np.allclose(np.stack(found["p"][known]), plain.loc[plain["subset"] == "FD001", ["p0", "p1"]])
+
+
+def test_moments_of_groups_equal_numpy(spark):
+    rows = [("a", 9046.19, float(k), None) for k in range(7)] + [(None, 0.1, None if k % 2 else k * 1e6, 1.0) for k in range(5)]
+    data = spark.createDataFrame(rows, "g string, x double, y double, z double").repartition(4)
+    got = {(r["g"], r["position"]): r for r in column_moments(data, [F.col("x"), F.col("y"), F.col("z")], ["g"]).collect()}
+    assert len(got) == 6
+    for (group, at), r in got.items():
+        values = [row[at + 1] for row in rows if row[0] == group and row[at + 1] is not None]
+        assert r["n"] == len(values) and r["lowest"] == min(values, default=None)
+        assert (r["mean"], r["std"]) == ((pytest.approx(np.mean(values)), pytest.approx(np.std(values), abs=1e-9)) if values else (None, None))
+    assert got["a", 0]["std"] == 0 and got["a", 0]["mean"] == 9046.19  # exactly, for a constant column
+
+
 def test_tuning_equals_separate_fits(spark, sf_tiny):
     out = tempfile.mkdtemp(prefix="fleetcast-tune-")
     got = tuning.tune_ridge_model(spark, sf_tiny, l2=(1.0, 30.0), windows=(3, 5), folds=3, out_dir=f"{out}/run").collect()
