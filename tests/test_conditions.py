@@ -110,6 +110,13 @@ def test_change_points_equal_brute_force(spark):
     assert got["worked"]["deficit"] == 2 and got["worked"]["onset"] == 7
 
 
+def test_series_within_a_block_need_few_shuffles(spark):
+    rows = spark.createDataFrame([("a", k, float(k > 5)) for k in range(9)], "name string, cycle long, v double")
+    found = change_points(rows, ["name"], "cycle", "v")
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") <= 4
+    assert [tuple(r) for r in found.collect()] == [("a", 9, 9.0, 6)]
+
+
 def test_every_engine_has_an_onset_row(spark, sf_tiny):
     found = conditions.wear_onset(spark, sf_tiny).toPandas()
     assert len(found) == read_feed(spark, sf_tiny).select("subset", "split", "unit").distinct().count()
