@@ -251,8 +251,8 @@ def score_with_model_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
     out = readings.where("model_id is null").select(*columns, F.lit(None).cast("double").alias("pred_rul"))
     for window in sorted({m.rolling_window for m in models.values()}):
         own = {i: [m] for i, m in models.items() if m.rolling_window == window}
-        features = add_rolling_features(readings, window, laid_out=True).where(F.col("model_id").isin(list(own)))
-        scored = with_group_predictions(features, own, "_predictions", "model_id")
+        features = add_rolling_features(readings, window, laid_out=True, vector="_features").where(F.col("model_id").isin(list(own)))
+        scored = with_group_predictions(features, own, "_predictions", "model_id", "_features")
         out = out.unionByName(scored.select(*columns, F.col("_predictions")[0].alias("pred_rul")))
     return out
 
