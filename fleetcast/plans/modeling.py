@@ -208,19 +208,19 @@ def _all_model_predictions(readings: DataFrame, models: dict[int, RidgeModel], c
     ``laid_out`` as for rolling features: true only when ``readings`` is the
     stored table itself, since the in-place plan reads its input twice.
 
-    Rolling features are computed once per distinct window; each model's
-    prediction is a column, and the columns are stacked into rows.
+    Rolling features are computed once per distinct window; a row's
+    predictions are an array, which is stacked into rows.
     """
     by_window: dict[int, list[int]] = defaultdict(list)
     for model_id, model in models.items():
         by_window[model.rolling_window].append(model_id)
     parts = []
     for window, ids in sorted(by_window.items()):
-        feats = drop_blocks(add_rolling_features(readings, window, laid_out=laid_out))
-        stacked = F.explode(
-            F.array(*[F.struct(F.lit(i).cast("long").alias("model_id"), prediction(models[i], feats).alias("pred_rul")) for i in ids])
-        )
-        parts.append(feats.select(*KEY, *carry, stacked.alias("_p")).select("_p.model_id", *KEY, *carry, "_p.pred_rul"))
+        feats = drop_blocks(add_rolling_features(readings, window, laid_out=laid_out, vector="_features"))
+        every = with_group_predictions(feats, {0: [models[i] for i in ids]}, "_all", F.lit(0), "_features")
+        stacked = every.select(*KEY, *carry, F.posexplode("_all").alias("_at", "pred_rul"))
+        model_id = F.element_at(F.array(*[F.lit(i).cast("long") for i in ids]), F.col("_at") + 1)
+        parts.append(stacked.select(model_id.alias("model_id"), *KEY, *carry, "pred_rul"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
