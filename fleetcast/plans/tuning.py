@@ -47,9 +47,9 @@ def tune_ridge_model(spark: SparkSession, data_dir: str, subset: str = "FD001",
     moments = {}
     for window in windows:
         features = model_feature_names(window)
-        frame = add_rolling_features(readings, window).persist(StorageLevel.MEMORY_AND_DISK)
-        moments[window] = fold_moments(frame, features)
-        predicted = with_group_predictions(frame, leave_one_out_models(moments[window], features, l2, window))
+        frame = add_rolling_features(readings, window, vector="features").persist(StorageLevel.MEMORY_AND_DISK)
+        moments[window] = fold_moments(frame, features, vector="features")
+        predicted = with_group_predictions(frame, leave_one_out_models(moments[window], features, l2, window), vector="features")
         each = predicted.select("unit", "rul", F.posexplode("predictions").alias("setting", "prediction"))
         error = F.sqrt(F.avg((F.col("prediction") - F.col("rul")) ** 2))
         errors = each.groupBy("unit", "setting").agg(error.alias("rmse"))
@@ -79,10 +79,10 @@ def rul_prediction_intervals(spark: SparkSession, data_dir: str, subset: str = "
     if not 0 < coverage < 1:
         raise ValueError(f"coverage must lie between 0 and 1, got {coverage}")
     features = model_feature_names(window)
-    frame = add_rolling_features(_folded_readings(spark, data_dir, subset, folds), window)
+    frame = add_rolling_features(_folded_readings(spark, data_dir, subset, folds), window, vector="features")
     frame = frame.persist(StorageLevel.MEMORY_AND_DISK)
-    moments = fold_moments(frame, features)
-    predicted = with_group_predictions(frame, leave_one_out_models(moments, features, [l2], window))
+    moments = fold_moments(frame, features, vector="features")
+    predicted = with_group_predictions(frame, leave_one_out_models(moments, features, [l2], window), vector="features")
     away = predicted.select(*ENGINE, F.abs(F.col("predictions")[0] - F.col("rul")).alias("away"))
     share = F.greatest(F.ceil(F.round(F.col("n") * coverage, 9)), F.lit(1))
     engines = order_statistics(away, ENGINE, "away", F.array(share)).select(F.lit(0).alias("all"), "away")
